@@ -1,0 +1,47 @@
+"""Joining a large table to a lookup table keyed by a unique column.
+
+Lookups here (area codes, name aliases, per-item models, per-key winners)
+have one row per key, while the large side can have one key holding a big
+share of its rows (one weather location, one repeated line). A plain
+sort-merge join would send all rows of that key to one task.
+
+``join_lookup`` therefore counts the lookup first. Up to
+``max_broadcast_rows`` rows it is broadcast, so no row of the large side
+moves at all. Beyond that the join is salted: each large-side row gets one
+of ``salt_buckets`` salts from a hash of its own columns, and every lookup
+row is repeated once per salt, which spreads a hot key over that many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_SALT_BUCKETS = 64
+
+
+def join_lookup(
+    df: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``df`` to ``lookup`` (unique on ``on``) with ``how`` in
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    keys = [on] if isinstance(on, str) else list(on)
+    if lookup.count() <= max_broadcast_rows:
+        return df.join(F.broadcast(lookup), keys, how)
+    return _salted_join(df, lookup, keys, how, salt_buckets)
+
+
+def _salted_join(df, lookup, keys, how, buckets):
+    salt = "__salt"
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    big = df.withColumn(salt, spread)
+    small = lookup.withColumn(
+        salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+    )
+    return big.join(small, keys + [salt], how).drop(salt)
