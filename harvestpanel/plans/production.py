@@ -248,3 +248,67 @@ def production_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         "tbl", "source_row", "country", "item", "kept_source_row", changed.alias("changed_years")
     )
+
+
+# Batch loading -------------------------------------------------------------
+
+
+def source_row_batches(wide: DataFrame, batches: int) -> list[tuple[int, int]]:
+    """Split the source-row range into ``batches`` consecutive half-open ranges.
+
+    Only the minimum and maximum source row reach the driver.
+    """
+    row = wide.agg(F.min("source_row").alias("lo"), F.max("source_row").alias("hi")).first()
+    if row["lo"] is None:
+        return []
+    lo, hi = int(row["lo"]), int(row["hi"]) + 1
+    step = max(1, -(-(hi - lo) // batches))
+    return [(start, min(start + step, hi)) for start in range(lo, hi, step)]
+
+
+def insert_or_ignore_batches(
+    spark: SparkSession,
+    wide: DataFrame,
+    aliases: DataFrame,
+    store: TableStore,
+    ranges: list[tuple[int, int]],
+    table: str = "crops",
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Load production lines batch by batch into a table keyed by
+    ``(country, year, item)``, never overwriting a key already present.
+
+    Batch ``i`` holds the lines with ``ranges[i][0] <= source_row <
+    ranges[i][1]``. Within a batch the earliest line wins; rows whose key
+    is already stored are dropped with an anti-join, so each committed part
+    only adds new keys and the table is the union of its parts. Committed
+    batches are skipped, which makes a stopped load resume at the first
+    missing batch and re-applying a batch a no-op. ``stop_after`` ends the
+    load after that many newly applied batches.
+    """
+    keys = ["country", "year", "item"]
+    applied = 0
+    for i, (lo, hi) in enumerate(ranges):
+        if i in store.applied_batches(table):
+            continue
+        if stop_after is not None and applied >= stop_after:
+            break
+        lines = wide.where((F.col("source_row") >= lo) & (F.col("source_row") < hi))
+        batch = reshape.production_panel(lines, aliases)
+        present = store.read_batches(table, PRODUCTION_PANEL_SCHEMA).select(*keys)
+        new_rows = batch.join(present, keys, "left_anti")
+        store.append_batch(table, i, new_rows.select(*[f.name for f in PRODUCTION_PANEL_SCHEMA]))
+        applied += 1
+    return store.read_batches(table, PRODUCTION_PANEL_SCHEMA)
+
+
+def production_insert_or_ignore(
+    spark: SparkSession, data_dir: str, batches: int = 4
+) -> DataFrame:
+    """Crop production loaded in source-row batches with insert-or-ignore."""
+    wide = inputs.crops_wide(spark, data_dir)
+    store = TableStore(spark, new_run_folder(spark, "production_insert_or_ignore"))
+    ranges = source_row_batches(wide, batches)
+    return insert_or_ignore_batches(
+        spark, wide, inputs.name_aliases(spark, data_dir), store, ranges
+    )

@@ -13,24 +13,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestpanel import defaults
 from harvestpanel.sources import schemas
+from harvestpanel.sources.storage import cut_lineage
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; fail naming missing columns."""
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan that yields fewer splits than the cluster has cores that
+    many partitions.
+
+    A file written as one Parquet row group is read by one task however
+    large it is, which serializes JSON parsing and unpivoting. Such a scan
+    is rebalanced and checkpointed: without the checkpoint Catalyst would
+    push filters (and with them the parsing) back below the rebalancing.
+    Large inputs already arrive in many splits and pass through unchanged,
+    so their rows are never shuffled just for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return cut_lineage(df.repartition(cores))
+    return df
+
+
+def read_declared(
+    spark: SparkSession, path: str, schema, heavy_rows: bool = False
+) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema``; fail naming missing columns.
+
+    ``heavy_rows`` marks tables whose rows each cost real work (JSON bodies,
+    wide year rows); only those are spread over the cluster when the file
+    arrives in fewer splits than there are cores.
+    """
     present = set(spark.read.parquet(path).columns)
     missing = [f.name for f in schema if f.name not in present]
     if missing:
         raise ValueError(f"{path} lacks declared columns: {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    return spread(df) if heavy_rows else df
 
 
 def crops_wide(spark, data_dir, years=defaults.PRODUCTION_YEARS) -> DataFrame:
     return read_declared(
-        spark, table_path(data_dir, "crops_wide"), schemas.production_wide_schema(years)
+        spark,
+        table_path(data_dir, "crops_wide"),
+        schemas.production_wide_schema(years),
+        heavy_rows=True,
     )
 
 
@@ -39,6 +68,7 @@ def livestock_wide(spark, data_dir, years=defaults.PRODUCTION_YEARS) -> DataFram
         spark,
         table_path(data_dir, "livestock_wide"),
         schemas.production_wide_schema(years),
+        heavy_rows=True,
     )
 
 
@@ -60,5 +90,5 @@ def name_aliases(spark, data_dir) -> DataFrame:
 
 def reading_pages(spark, data_dir) -> DataFrame:
     return read_declared(
-        spark, table_path(data_dir, "reading_pages"), schemas.READING_PAGES_SCHEMA
+        spark, table_path(data_dir, "reading_pages"), schemas.READING_PAGES_SCHEMA, heavy_rows=True
     )
