@@ -12,6 +12,7 @@ the panels are not recomputed for each count, fit and prediction.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,10 +80,21 @@ class Study:
     @cached_property
     def weather(self) -> DataFrame:
         pages = inputs.reading_pages(self.spark, self.data_dir)
-        self.store.replace("quarantine", W.invalid_pages(pages))
         panel = W.weather_panel(pages, inputs.area_codes(self.spark, self.data_dir))
         return self.store.replace("weather", panel, WEATHER_PANEL_SCHEMA)
 
+    def build_panels(self) -> None:
+        """Write the four panels at once.
+
+        They do not depend on each other, so their jobs are submitted from
+        separate threads and Spark runs their tasks side by side instead of
+        leaving cores idle while one panel's last stage finishes.
+        """
+        names = ["crops", "livestock", "income", "weather"]
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for future in [pool.submit(getattr, self, n) for n in names]:
+                future.result()
+
     # Features and facts --------------------------------------------------
     def crops_enriched(self) -> DataFrame:
         return Fx.enrich_production(self.crops, self.excluded)
@@ -99,7 +111,8 @@ class Study:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The fact table, stored and read back."""
+        """The fact table, stored and read back; the panels are written first."""
+        self.build_panels()
         weather = self.weather_enriched()
         classes = self.income_classes
         crop_facts = Fx.join_facts(self.crops_enriched(), weather, classes)
@@ -151,7 +164,9 @@ class Study:
         dims = 6 if with_weather else 1
         rows = split.withColumn("features", features)
         train = rows.where("is_train").select("item", F.col("class").alias("label"), "features")
-        model = NB.fit(train, dims)
+        # One row per item and class: checkpointed so the size check, the
+        # scoring join and the accuracy step all read it instead of refitting.
+        model = cut_lineage(NB.fit(train, dims))
         test = rows.where(~F.col("is_train"))
         scored = NB.predict(test, model)
         items = self.eligible(**gate)
@@ -339,7 +354,7 @@ def split_stability(spark: SparkSession, data_dir: str, seeds=range(1, 11)) -> D
     )
     keys = ["seed", "item"]
     train = rows.where("is_train").select(*keys, F.col("class").alias("label"), "features")
-    model = NB.fit(train, 1, by=keys)
+    model = cut_lineage(NB.fit(train, 1, by=keys))
     scored = NB.predict(rows.where(~F.col("is_train")), model, by=keys)
     items = study.eligible().select(
         "item", F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed")
@@ -371,7 +386,7 @@ def published_split_replay(
     )
     rows = split.withColumn("features", NB.change_features(F.col("change")))
     train = rows.where("is_train").select("item", F.col("class").alias("label"), "features")
-    model = NB.fit(train, 1)
+    model = cut_lineage(NB.fit(train, 1))
     scored = NB.predict(rows.where(~F.col("is_train")), model)
     items = study.eligible()
     acc = NB.accuracy(scored, items, model)

@@ -78,26 +78,34 @@ def apply_daily_batches(
 ) -> DataFrame:
     """Merge pages into the keyed readings table one fetch day at a time.
 
-    Each day's winners are committed as one part of the ``readings`` table;
+    The pages are parsed once into a ``staged`` table partitioned by fetch
+    day (UTC); each day's merge then reads only its own partition. Each
+    day's winners are committed as one part of the ``readings`` table, and
     the table is the latest reading per key over all parts. Days already
     committed are skipped, so a stopped load resumes from the first missing
-    day and re-applying a day changes nothing. Bad pages of a day go to the
-    ``quarantine`` table. ``stop_after`` ends the load after that many newly
-    applied days (used to exercise resuming).
+    day and re-applying a day changes nothing. Bad pages go to the
+    ``quarantine`` table, also by day. ``stop_after`` ends the load after
+    that many newly applied days (used to exercise resuming).
     """
-    days = [r[0] for r in pages.select(epoch_day(F.col("fetched_at")).alias("d")).distinct().orderBy("d").collect()]
+    if not store.versions("staged"):
+        dated = W.with_body_check(pages).withColumn("day", epoch_day(F.col("fetched_at")))
+        store.replace(
+            "quarantine", dated.where(~F.col("valid")).drop("valid", "body"), partition_by=["day"]
+        )
+        staged = W.flatten_pages(dated.where("valid")).withColumn(
+            "day", epoch_day(F.col("fetched_at"))
+        )
+        store.replace("staged", staged, partition_by=["day"])
+    staged = store.read("staged")
+    days = [int(r[0]) for r in staged.select("day").distinct().orderBy("day").collect()]
     applied = 0
     for day in days:
-        if stop_after is not None and applied >= stop_after:
-            break
-        lo = F.timestamp_seconds(F.lit(day * 86400))
-        hi = F.timestamp_seconds(F.lit((day + 1) * 86400))
-        todays = pages.where((F.col("fetched_at") >= lo) & (F.col("fetched_at") < hi))
         if day in store.applied_batches("readings"):
             continue
-        store.append_batch("quarantine", day, W.invalid_pages(todays))
-        winners = W.latest_readings(W.flatten_pages(todays)).select(*UPSERT_COLUMNS)
-        store.append_batch("readings", day, winners)
+        if stop_after is not None and applied >= stop_after:
+            break
+        todays = staged.where(F.col("day") == F.lit(day))
+        store.append_batch("readings", day, W.latest_readings(todays).select(*UPSERT_COLUMNS))
         applied += 1
     return current_readings(store)
 
