@@ -390,6 +390,11 @@ FROM located_in_range WHERE value IS NOT NULL GROUP BY country"""
 WEATHER_PANEL_SQL = f"WITH {_PAGES} SELECT country, year, tavg, prcp FROM weather"
 WEATHER_ENRICHED_SQL = f"WITH {_PAGES} SELECT * FROM weather_enriched"
 DISTINCT_COUNTRIES_SQL = f"WITH {_PAGES} SELECT DISTINCT country FROM weather"
+STATION_COVERAGE_SQL = f"""WITH {_PAGES}
+SELECT country, CAST(year(date) AS INTEGER) AS year,
+       CAST(count(DISTINCT CASE WHEN datatype = 'TAVG' THEN station END) AS BIGINT) AS tavg_stations,
+       CAST(count(DISTINCT CASE WHEN datatype = 'PRCP' THEN station END) AS BIGINT) AS prcp_stations
+FROM located_in_range WHERE value IS NOT NULL GROUP BY 1, 2"""
 PAGE_VALIDATION_SQL = f"""WITH {_PAGES}
 SELECT b.page_id, b.location_code, b.start_date, b.page_offset, b.fetched_at,
        EXISTS (SELECT 1 FROM pages_checked g
@@ -526,6 +531,7 @@ def statements() -> dict[str, str]:
         "weather_enriched": WEATHER_ENRICHED_SQL,
         "distinct_countries": DISTINCT_COUNTRIES_SQL,
         "page_validation": PAGE_VALIDATION_SQL,
+        "station_coverage": STATION_COVERAGE_SQL,
         "fact_table": FACT_TABLE_SQL,
         "item_catalog": ITEM_CATALOG_SQL,
         "item_coverage": ITEM_COVERAGE_SQL,

@@ -214,3 +214,22 @@ __all__ = [
     "distinct_countries",
     "weather_csv_sink",
 ]
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations behind each yearly mean: per country and year, how many
+    stations gave a TAVG and how many gave a PRCP value.
+
+    A yearly rainfall anomaly resting on one station says less than one
+    resting on fifty. Distinct (country, year, datatype, station) rows are
+    found first, so the location with very many stations is spread over
+    tasks by station, and the counts are then plain sums.
+    """
+    valued = _located_in_range(spark, data_dir).where(F.col("value").isNotNull())
+    keyed = valued.select(
+        "country", F.year("date").alias("year"), "datatype", "station"
+    ).distinct()
+    return keyed.groupBy("country", "year").agg(
+        F.count(F.when(F.col("datatype") == "TAVG", F.lit(1))).alias("tavg_stations"),
+        F.count(F.when(F.col("datatype") == "PRCP", F.lit(1))).alias("prcp_stations"),
+    ).select("country", F.col("year").cast("int").alias("year"), "tavg_stations", "prcp_stations")
