@@ -24,8 +24,14 @@ READING_KEY = ["location_code", "station", "date", "datatype"]
 
 
 def with_body_check(pages: DataFrame, out: str = "valid") -> DataFrame:
-    """Flag pages whose body is one complete JSON object."""
-    return pages.withColumn(out, is_json_object(F.col("body")))
+    """Flag pages whose body is one complete JSON object.
+
+    The check is evaluated inside an outer generator. A filter on a plain
+    column would be pushed by Catalyst below any rebalancing exchange into
+    the scan task; a filter on a generator's output stays where it is, so
+    the parsing runs on every task of the rebalanced pages.
+    """
+    return pages.select("*", F.explode_outer(F.array(is_json_object(F.col("body")))).alias(out))
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -33,29 +39,28 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
     Columns: page_id, location_code, fetched_at, station, date
     (timestamp_ntz), datatype, attributes, value. A ``{}`` body and a
-    cut-off body give no rows.
+    cut-off body give no rows. Parsing happens in an outer generator, which
+    keeps it after any exchange that spreads the pages (see
+    ``with_body_check``); the generator's empty rows are dropped after it.
     """
-    parsed = (
-        with_body_check(pages.select("page_id", "location_code", "fetched_at", "body"))
-        .where("valid")
-        .select(
-            "page_id",
-            "location_code",
-            "fetched_at",
-            F.from_json("body", RESPONSE_SCHEMA).alias("doc"),
-        )
+    results = F.when(
+        is_json_object(F.col("body")), F.from_json("body", RESPONSE_SCHEMA)["results"]
     )
-    return parsed.select(
-        "page_id", "location_code", "fetched_at", F.inline("doc.results")
-    ).select(
+    readings = pages.select(
+        "page_id",
+        "location_code",
+        "fetched_at",
+        F.posexplode_outer(results).alias("__pos", "__r"),
+    ).where(F.col("__pos").isNotNull())
+    return readings.select(
         "page_id",
         "location_code",
         "fetched_at",
-        "station",
-        iso_timestamp_ntz(F.col("date")).alias("date"),
-        "datatype",
-        "attributes",
-        "value",
+        F.col("__r.station").alias("station"),
+        iso_timestamp_ntz(F.col("__r.date")).alias("date"),
+        F.col("__r.datatype").alias("datatype"),
+        F.col("__r.attributes").alias("attributes"),
+        F.col("__r.value").alias("value"),
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestpanel import defaults
 from harvestpanel.sources import schemas
-from harvestpanel.sources.storage import cut_lineage
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,14 +25,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A file written as one Parquet row group is read by one task however
     large it is, which serializes JSON parsing and unpivoting. Such a scan
-    is rebalanced and checkpointed: without the checkpoint Catalyst would
-    push filters (and with them the parsing) back below the rebalancing.
-    Large inputs already arrive in many splits and pass through unchanged,
-    so their rows are never shuffled just for this.
+    is rebalanced round-robin; filters and column pruning still reach the
+    Parquet scan below the exchange. Large inputs already arrive in many
+    splits and pass through unchanged, so their rows are never shuffled
+    just for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return cut_lineage(df.repartition(cores))
+        return df.repartition(cores)
     return df
 
 
