@@ -17,6 +17,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -83,10 +84,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the shared checkpoint folder.
 
     Used where later steps read the same rows twice and must see identical
-    values (for example positions that depend on physical order).
+    values (for example positions that depend on physical order). The rows
+    are cached while the checkpoint is written, so they are computed once
+    rather than once for the eager count and again for the write.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 class TableStore:
