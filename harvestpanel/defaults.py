@@ -1,7 +1,7 @@
 """Study parameters: year ranges, exclusions, thresholds and column names.
 
-Every operator takes these as arguments; the values here are what the
-published study used and are only the defaults of the ready-made jobs.
+Every operator takes these as arguments; the values here are the study's
+own settings and serve only as defaults of the ready-made jobs.
 """
 
 from __future__ import annotations

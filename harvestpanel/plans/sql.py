@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for DuckDB over the raw input tables.
+"""Expected results of the jobs, stated as SQL for DuckDB over the raw input tables.
 
 Each ``*_SQL`` constant states in plain SQL what one job returns, with the
 input tables registered as views under their own names (``crops_wide``,
@@ -498,7 +498,7 @@ FROM accuracy GROUP BY item"""
 
 
 def statements() -> dict[str, str]:
-    """Reference SQL per job name."""
+    """Expected-result SQL per job name."""
     return {
         "crops_panel": CROPS_PANEL_SQL,
         "livestock_panel": LIVESTOCK_PANEL_SQL,

@@ -371,13 +371,13 @@ def split_stability(spark: SparkSession, data_dir: str, seeds=range(1, 11)) -> D
 def published_split_replay(
     spark: SparkSession, data_dir: str, seed: int | None = None
 ) -> DataFrame:
-    """The coded study with a random 70/30 split per fact, as first published.
+    """The coded study with a random 70/30 split per fact instead of the hash split.
 
     Each fact draws a uniform number and trains when it is below 0.7, like
-    a random split of the rows. Without ``seed`` every run draws anew, so
-    accuracies vary from run to run the way the published ones did. The
-    drawn split is checkpointed, so a lost executor cannot redraw part of
-    it between fitting and scoring.
+    a plain random split of the rows. Without ``seed`` every run draws
+    anew, so accuracies vary from run to run. The drawn split is
+    checkpointed, so a lost executor cannot redraw part of it between
+    fitting and scoring.
     """
     study = Study(spark, data_dir, "published_split_replay")
     draw = F.rand(seed) if seed is not None else F.rand()
