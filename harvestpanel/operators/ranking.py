@@ -53,12 +53,16 @@ def with_ntile(
     ``order`` must be a total order within a period (end it with a unique
     column); rows it cannot tell apart may take either of their positions.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(period).asc()] + list(order)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data; partition ids are read after that.
+    ranged = (
+        df.repartitionByRange(partitions, *sort_keys)
+        if partitions
+        else df.repartitionByRange(*sort_keys)
+    )
     numbered = (
-        df.repartitionByRange(parts, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
+        ranged.sortWithinPartitions(*sort_keys)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__seq", F.monotonically_increasing_id())
     )
