@@ -91,3 +91,26 @@ def reading_pages(spark, data_dir) -> DataFrame:
     return read_declared(
         spark, table_path(data_dir, "reading_pages"), schemas.READING_PAGES_SCHEMA, heavy_rows=True
     )
+
+
+READERS = {
+    "crops_wide": crops_wide,
+    "livestock_wide": livestock_wide,
+    "income_wide": income_wide,
+    "area_codes": area_codes,
+    "name_aliases": name_aliases,
+    "reading_pages": reading_pages,
+}
+
+
+def register_views(spark: SparkSession, data_dir: str, **tables: DataFrame) -> list[str]:
+    """Name the input tables (and any extra DataFrames given by keyword) as
+    temporary views, so analysts can query them with ``spark.sql``.
+
+    Views are read with the declared schemas; returns the view names.
+    """
+    for name, reader in READERS.items():
+        reader(spark, data_dir).createOrReplaceTempView(name)
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(READERS) + list(tables)

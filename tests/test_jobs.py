@@ -161,3 +161,13 @@ def test_report_has_one_row_per_result(spark, root):
     assert report and max(r.transactions_scaled for r in report) == pytest.approx(1.0)
     assert min(r.countries_width for r in report) == pytest.approx(0.3)
     assert max(r.countries_width for r in report) == pytest.approx(0.9)
+
+
+def test_views_answer_sql(spark, sf):
+    from harvestpanel.plans.production import crops_panel_frame
+
+    names = inputs.register_views(spark, sf, crops=crops_panel_frame(spark, sf))
+    assert "reading_pages" in names and "crops" in names
+    n = spark.sql("SELECT count(*) AS n FROM crops WHERE country NOT IN ('France')").first().n
+    assert n == crops_panel_frame(spark, sf).count()
+    assert spark.sql("SELECT count(*) AS n FROM area_codes").first().n > 0
