@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -150,9 +152,12 @@ def test_eligible_and_insufficient_partition_the_catalog(spark, root):
 
 def test_study_plan_stays_in_the_jvm(spark, sf):
     s = study.Study(spark, sf, "test_plan")
-    plan = s.evaluate()["results"]._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan
-    assert "ArrowEvalPython" not in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        s.evaluate()["results"].explain()
+    plan = out.getvalue()
+    assert "Physical Plan" in plan
+    assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
 def test_report_has_one_row_per_result(spark, root):
