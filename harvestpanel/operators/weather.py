@@ -14,24 +14,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harvestpanel import defaults
-from harvestpanel.functions.columns import is_json_object, iso_timestamp_ntz
+from harvestpanel.functions.columns import iso_timestamp_ntz
 from harvestpanel.operators.lookup import join_lookup
 from harvestpanel.sources.schemas import RESPONSE_SCHEMA
 
 READING_KEY = ["location_code", "station", "date", "datatype"]
 
 
-def with_body_check(pages: DataFrame, out: str = "valid") -> DataFrame:
-    """Flag pages whose body is one complete JSON object.
+# The response schema plus the field where a malformed body is kept.
+_PARSE_SCHEMA = T.StructType(
+    RESPONSE_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())]
+)
+
 
-    The check is evaluated inside an outer generator. A filter on a plain
-    column would be pushed by Catalyst below any rebalancing exchange into
-    the scan task; a filter on a generator's output stays where it is, so
-    the parsing runs on every task of the rebalanced pages.
+def with_parsed_body(pages: DataFrame) -> DataFrame:
+    """Add ``__doc`` (the parsed body) and ``valid`` (one complete JSON object).
+
+    Each body is parsed once. A body that does not parse keeps its text in
+    ``_corrupt_record``; text after the closing brace is rejected too. The
+    parse runs inside an outer generator: Catalyst pushes a filter on a
+    plain column below any rebalancing exchange into the scan task, but a
+    filter on a generator's output stays above it, so parsing runs on every
+    task of the rebalanced pages.
     """
-    return pages.select("*", F.explode_outer(F.array(is_json_object(F.col("body")))).alias(out))
+    doc = F.from_json(F.col("body"), _PARSE_SCHEMA)
+    parsed = pages.select("*", F.explode_outer(F.array(doc)).alias("__doc"))
+    valid = (
+        F.col("__doc").isNotNull()
+        & F.col("__doc._corrupt_record").isNull()
+        & F.rtrim(F.col("body")).endswith("}")
+    )
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def with_body_check(pages: DataFrame, out: str = "valid") -> DataFrame:
+    """Flag pages whose body is one complete JSON object."""
+    return with_parsed_body(pages).drop("__doc").withColumnRenamed("valid", out)
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -39,18 +60,15 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
     Columns: page_id, location_code, fetched_at, station, date
     (timestamp_ntz), datatype, attributes, value. A ``{}`` body and a
-    cut-off body give no rows. Parsing happens in an outer generator, which
-    keeps it after any exchange that spreads the pages (see
-    ``with_body_check``); the generator's empty rows are dropped after it.
+    cut-off body give no rows. The generator's empty rows (pages without
+    readings) are dropped after it.
     """
-    results = F.when(
-        is_json_object(F.col("body")), F.from_json("body", RESPONSE_SCHEMA)["results"]
-    )
-    readings = pages.select(
+    parsed = with_parsed_body(pages.select("page_id", "location_code", "fetched_at", "body"))
+    readings = parsed.select(
         "page_id",
         "location_code",
         "fetched_at",
-        F.posexplode_outer(results).alias("__pos", "__r"),
+        F.posexplode_outer(F.when(F.col("valid"), F.col("__doc.results"))).alias("__pos", "__r"),
     ).where(F.col("__pos").isNotNull())
     return readings.select(
         "page_id",
