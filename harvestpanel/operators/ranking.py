@@ -40,18 +40,19 @@ def ntile_of_position(position: Column, total: Column, n: int) -> Column:
     return F.when(position <= big_rows, in_big).otherwise(in_small).cast("int")
 
 
-def with_ntile(
+def with_position(
     df: DataFrame,
     period: str,
     order: Sequence[Column],
-    n: int,
-    out: str = "class",
+    out: str = "position",
+    total: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = class 1..n of each row by ``order`` within its ``period``.
+    """Add ``out`` = 1-based position of each row by ``order`` within ``period``.
 
-    ``order`` must be a total order within a period (end it with a unique
-    column); rows it cannot tell apart may take either of their positions.
+    With ``total`` the period's row count is added too. ``order`` should be
+    a total order within a period (end it with a unique column); rows it
+    cannot tell apart may take either of their positions.
     """
     sort_keys = [F.col(period).asc()] + list(order)
     # Without an explicit count, adaptive execution sizes the range
@@ -78,8 +79,24 @@ def with_ntile(
     # At most (partitions + periods) rows: bounded, safe to broadcast.
     placed = numbered.join(F.broadcast(counts), ["__part", period])
     position = F.col("__before") + (F.col("__seq") - F.col("__first")) + 1
-    return placed.withColumn(out, ntile_of_position(position, F.col("__total"), n)).drop(
-        "__part", "__seq", "__rows", "__first", "__before", "__total"
+    placed = placed.withColumn(out, position.cast("long"))
+    if total:
+        placed = placed.withColumn(total, F.col("__total").cast("long"))
+    return placed.drop("__part", "__seq", "__rows", "__first", "__before", "__total")
+
+
+def with_ntile(
+    df: DataFrame,
+    period: str,
+    order: Sequence[Column],
+    n: int,
+    out: str = "class",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = class 1..n of each row by ``order`` within its ``period``."""
+    placed = with_position(df, period, order, "__pos", "__n", partitions)
+    return placed.withColumn(out, ntile_of_position(F.col("__pos"), F.col("__n"), n)).drop(
+        "__pos", "__n"
     )
 
 

@@ -259,3 +259,17 @@ def test_salted_lookup_join_equals_broadcast_join(spark):
         a = join_lookup(big, lookup, "k", how)
         b = join_lookup(big, lookup, "k", how, max_broadcast_rows=0, salt_buckets=8)
         assert sorted(a.collect()) == sorted(b.select(*a.columns).collect()), how
+
+
+def test_ranking_without_limit_numbers_every_row(spark):
+    df = spark.range(0, 257).select(
+        F.concat(F.lit("item "), F.col("id").cast("string")).alias("item"),
+        F.when(F.col("id") % 10 == 0, None).otherwise((F.col("id") % 17) / 17).alias("accuracy"),
+    ).repartition(5)
+    got = R.ranked(df, "accuracy").collect()
+    assert sorted(r.rank for r in got) == list(range(1, 258))
+    want = sorted(
+        df.collect(), key=lambda r: (r.accuracy is None, -(r.accuracy or 0), r.item)
+    )
+    by_rank = {r.rank: r.item for r in got}
+    assert [by_rank[i + 1] for i in range(257)] == [r.item for r in want]
