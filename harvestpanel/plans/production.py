@@ -312,3 +312,31 @@ def production_insert_or_ignore(
     return insert_or_ignore_batches(
         spark, wide, inputs.name_aliases(spark, data_dir), store, ranges
     )
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per production series: first and last reported year and the gaps between.
+
+    A series is one (tbl, country, item) of the crop or livestock panel; a
+    year is reported when its production is not NULL. The change flag
+    compares a year with the nearest earlier reported year, so a series
+    with many missing years compares values far apart. Series without any
+    reported year are listed with NULL years and 0 counts.
+    """
+    crops = crops_panel_frame(spark, data_dir).withColumn("tbl", F.lit("crops"))
+    livestock = livestock_panel_frame(spark, data_dir).withColumn("tbl", F.lit("livestock"))
+    reported = F.col("production").isNotNull()
+    year = F.when(reported, F.col("year"))
+    spans = crops.unionByName(livestock).groupBy("tbl", "country", "item").agg(
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
+        F.count(year).alias("reported_years"),
+    )
+    missing = F.coalesce(
+        F.col("last_year") - F.col("first_year") + 1 - F.col("reported_years"), F.lit(0)
+    )
+    return spans.select(
+        "tbl", "country", "item", "first_year", "last_year",
+        F.col("reported_years").cast("long").alias("reported_years"),
+        missing.cast("long").alias("missing_years"),
+    )

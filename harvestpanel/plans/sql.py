@@ -307,6 +307,19 @@ INCOME_CLASSES_KNOWN_ONLY_SQL = f"""WITH {_INCOME},
 known AS (SELECT * FROM income WHERE amount IS NOT NULL),
 {_classes('c', 'known')} SELECT * FROM c"""
 
+SERIES_GAPS_SQL = f"""WITH {_production_panel('crops', 'crops_wide')},
+{_production_panel('livestock', 'livestock_wide')},
+series AS (
+  SELECT 'crops' AS tbl, * FROM crops UNION ALL SELECT 'livestock', * FROM livestock
+)
+SELECT tbl, country, item,
+       CAST(min(CASE WHEN production IS NOT NULL THEN year END) AS INTEGER) AS first_year,
+       CAST(max(CASE WHEN production IS NOT NULL THEN year END) AS INTEGER) AS last_year,
+       CAST(count(production) AS BIGINT) AS reported_years,
+       CAST(COALESCE(max(CASE WHEN production IS NOT NULL THEN year END)
+                     - min(CASE WHEN production IS NOT NULL THEN year END) + 1 - count(production), 0) AS BIGINT) AS missing_years
+FROM series GROUP BY tbl, country, item"""
+
 # Names and audits ------------------------------------------------------------
 
 _SPELLINGS = """
@@ -505,6 +518,7 @@ def statements() -> dict[str, str]:
         "income_panel": INCOME_PANEL_SQL,
         "production_insert_or_ignore": CROPS_PANEL_SQL,
         "change_flag": CHANGE_FLAG_SQL,
+        "series_gaps": SERIES_GAPS_SQL,
         "production_stats": PRODUCTION_STATS_SQL,
         "production_zscore": PRODUCTION_ZSCORE_SQL,
         "exclude_countries": EXCLUDE_COUNTRIES_SQL,
