@@ -459,6 +459,15 @@ NB_PREDICT_WEATHER_SQL = f"WITH {_model(weather_features=True)} SELECT * EXCLUDE
 NB_ACCURACY_SQL = f"WITH {_model()} SELECT * EXCLUDE (seed) FROM accuracy"
 ITEM_ACCURACY_SQL = f"WITH {_model()} SELECT * FROM results"
 ITEM_ACCURACY_KNOWN_INCOME_SQL = f"WITH {_model(known_only=True)} SELECT * FROM results"
+ANOMALY_BIN_BALANCE_SQL = f"""WITH {_model()}
+SELECT item,
+       CASE WHEN round(zscore, 6) IS NULL THEN 'none'
+            WHEN round(zscore, 6) < -1 THEN '< -1'
+            WHEN round(zscore, 6) < 0 THEN '[-1, 0)'
+            WHEN round(zscore, 6) < 1 THEN '[0, 1)'
+            ELSE '>= 1' END AS zscore_bin,
+       class, CAST(count(*) AS BIGINT) AS test_facts
+FROM split WHERE NOT is_train GROUP BY 1, 2, 3"""
 STUDY_ENTRY_SQL = f"""WITH {_model(min_countries=defaults.SMALL_MIN_COUNTRIES, min_facts=defaults.SMALL_MIN_FACTS)}
 SELECT * FROM results"""
 
@@ -566,6 +575,7 @@ def statements() -> dict[str, str]:
         "results_csv_sink": ITEM_ACCURACY_SQL,
         "item_accuracy_known_income": ITEM_ACCURACY_KNOWN_INCOME_SQL,
         "study_entry": STUDY_ENTRY_SQL,
+        "anomaly_bin_balance": ANOMALY_BIN_BALANCE_SQL,
         "item_accuracy_weather": ITEM_ACCURACY_WEATHER_SQL,
         "indicator_goods": INDICATOR_GOODS_SQL,
         "top_items": TOP_ITEMS_SQL,

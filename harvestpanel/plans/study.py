@@ -393,3 +393,27 @@ def published_split_replay(
     items = study.eligible()
     acc = NB.accuracy(scored, items, model)
     return items.join(acc, "item").select(*RESULT_COLUMNS)
+
+
+def anomaly_bin_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test facts of eligible items per rainfall-anomaly bin and income class.
+
+    The documented model can only use the rainfall anomaly where its bins
+    hold facts of several classes; this shows, per item, how the held-out
+    facts (seed-42 split) spread over the bins ``< -1``, ``[-1, 0)``,
+    ``[0, 1)``, ``>= 1`` (z-score rounded to 6 places) or ``none`` for a
+    missing anomaly, and over the five classes. One grouped count.
+    """
+    lo, mid, hi = defaults.ZSCORE_BIN_EDGES
+    z = F.round(F.col("zscore"), 6)
+    bin_label = (
+        F.when(z.isNull(), F.lit("none"))
+        .when(z < lo, F.lit("< -1"))
+        .when(z < mid, F.lit("[-1, 0)"))
+        .when(z < hi, F.lit("[0, 1)"))
+        .otherwise(F.lit(">= 1"))
+    )
+    test = Study(spark, data_dir, "anomaly_bin_balance").split().where(~F.col("is_train"))
+    return test.groupBy("item", bin_label.alias("zscore_bin"), "class").agg(
+        F.count(F.lit(1)).alias("test_facts")
+    )
