@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,7 +145,8 @@ def _found(automaton: SuffixAutomaton, words: T.Words) -> tuple[dict[int, list],
     n = len(words.codes)
     if not n:
         return hits, items
-    ids = np.array([automaton.vocabulary.get(w, 0) for w in words.vocabulary.cast(pa.binary()).to_pylist()])[words.codes]
+    item_words = pa.array([w.decode() for w in automaton.vocabulary], pa.string())
+    ids = pc.fill_null(pc.add(pc.index_in(words.vocabulary, item_words), 1), 0).to_numpy()[words.codes]
     # A window has only words of the items: stream just the runs of such words within a text.
     known = ids > 0
     begins = known.copy()
