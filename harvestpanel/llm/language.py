@@ -147,6 +147,16 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
     return rows.withColumn("lettered", lettered).mapInArrow(scan, ", ".join([*fields, "lang_pred string, score double"]))
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """Drop documents without a language: null and empty texts and texts without a letter.
+
+    The model learns from the documents' own ``lang``.
+    """
+    rest = F.struct(*docs.columns).alias("rest")
+    found = identify(docs.select(rest, "text"), train(docs))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("rest.*")
+
+
 def held_out(doc_id: Column, folds: int) -> Column:
     """True for the documents whose labels are kept for testing, one in ``folds``."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)) == 2, F.lit(False))

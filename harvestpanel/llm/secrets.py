@@ -77,16 +77,18 @@ def _scan(keep_text: bool):
     return scan
 
 
-def _judged(found: DataFrame, example_owners: int) -> DataFrame:
-    """``id`` and ``spans`` of the rows that have candidates.
+def _owners(each: DataFrame) -> DataFrame:
+    """Distinct ``owners`` and ``documents`` of each ``digest``, counted per owner first."""
+    by_owner = each.groupBy("digest", "owner").agg(F.count_distinct("id").alias("documents"))
+    return by_owner.groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
 
-    ``found`` has ``id``, ``owner`` and ``candidates``.
-    """
+
+def _judged(found: DataFrame, example_owners: int) -> DataFrame:
+    """``spans`` for each ``id`` in ``found``, which has ``id``, ``owner`` and ``candidates``."""
     each = found.select("id", "owner", F.explode("candidates").alias("c")).select("id", "owner", "c.*")
-    by_owner = each.groupBy("digest", "owner").agg(F.count_distinct("id").alias("documents"))
-    counts = by_owner.groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
     span = F.struct("start", "kind", "end", "owners", "documents", (F.col("owners") < example_owners).alias("live"))
-    return each.join(counts, "digest").groupBy("id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    judged = each.drop("owner").distinct().join(_owners(each), "digest")
+    return judged.groupBy("id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 5) -> DataFrame:
@@ -110,6 +112,38 @@ def find_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 5
     return out.select("rest.*", F.coalesce("spans", none).alias("spans")).drop("_")
 
 
+def redact_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 5, mask: str = "[secret]") -> DataFrame:
+    """Put ``mask`` in place of live-looking credentials in ``text``.
+
+    Values that at least ``example_owners`` owners have are examples and
+    stay. All rows are kept, and those without a credential as they came.
+    """
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != "text"]).alias("rest")
+    slim = docs.select(rest, F.col(owner).cast("string").alias("owner"), "text")
+    fields = f"rest {slim.schema['rest'].dataType.simpleString()}, owner string, text string, candidates array<{_CANDIDATE}>"
+    marked = slim.mapInArrow(_scan(True), fields)
+    # Equal texts have equal candidates, so a text's digest can stand for its rows.
+    found = cut_lineage(marked.where("size(candidates) > 0").withColumn("id", F.xxhash64("text")))
+    spans = _judged(found, example_owners).select("id", F.filter("spans", lambda s: s["live"]).alias("spans"))
+
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for row, found in enumerate(batch.column("spans").to_pylist()):
+                out, at = [], 0
+                for s in found:
+                    if s["end"] > at:
+                        out += [texts[row][at : s["start"]], mask] if s["start"] >= at else []
+                        at = s["end"]
+                texts[row] = "".join([*out, texts[row][at:]])
+            yield T.with_columns(batch.drop_columns(["spans"]), "text", text=pa.array(texts, pa.string()))
+
+    dirty = found.join(spans, "id").select("rest", "text", "spans")
+    dirty = dirty.mapInArrow(masked, dirty.drop("spans").select("rest", "text").schema)
+    every = marked.where("size(candidates) = 0").select("rest", "text").union(dirty)
+    return every.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
+
+
 def listed(spans: str | object) -> object:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

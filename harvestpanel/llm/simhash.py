@@ -195,6 +195,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     return joined.withColumn("group", F.coalesce("root", "fingerprint")).drop("root")
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """Keep one document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Documents that are like no other stay as they are. Of several rows with
+    that id one is kept; a null id comes first only where all are null.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"), shingle, max_bits)
+    several = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least")).where("n > 1")
+    members = groups.select("fingerprint", "group").distinct().join(several.drop("n"), "group")
+    rest = F.struct(*docs.columns).alias("rest")
+    marked = with_fingerprint(docs.select(rest, "text"), shingle).join(members, "fingerprint", "left")
+    alone = marked.where("group is null")
+    chosen = marked.where("group is not null and rest.doc_id <=> least").dropDuplicates(["group"])
+    return alone.union(chosen).select("rest.*")
+
+
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 4-word shingles, and the smallest document within reach at 4 bits a step."""
     docs = T.read(spark, data_dir, "documents").select("doc_id", "text")
