@@ -11,8 +11,10 @@ bucket-pointer refinement:
    A gram that occurs once in the corpus settles all starts of its run.
 2. Buckets with several runs are refined by the identifier of the run's
    whole bytes. Runs that agree repeat as a whole.
-3. Where a bucket holds runs that differ, at the edges of a passage, its
-   starts are refined one by one, by the identifiers of their stretches.
+3. Where a bucket holds runs that differ, at the edges of a passage, they are
+   cut into pieces of eight starts, counted from the gram. The stretches of a
+   piece share a long core; pieces are bucketed by that, and within a bucket
+   the seven bytes around the core tell one stretch from another.
 
 Only runs are shuffled, about one for each 75 bytes of text. Buckets are
 counted, never gathered, so a passage in a third of all texts is no burden.
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,7 @@ from harvestpanel.llm import text as T
 from harvestpanel.sources.storage import cut_lineage
 
 GRAM = 50
+PIECE = 8  # starts; the bytes around the core of a stretch must fit in 7 of a long's 8 bytes
 _BLOCK = 1 << 22  # starts handled at once
 _PLACE = np.uint64((1 << 24) - 1)
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -61,7 +65,7 @@ def _least(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of starts in one text with the same least gram: text, first start, number, gram."""
+    """Runs of starts in one text with the same least gram: text, first start, number, place of the gram, gram."""
     for block in range(0, len(data) - length + 1, _BLOCK):
         ids = gram_identifiers(data[block : block + _BLOCK + length - 1], gram)
         keys = (ids & ~_PLACE) | np.arange(len(ids), dtype=np.uint64)
@@ -78,7 +82,8 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> Itera
         row = np.searchsorted(bounds, starts + block, side="right") - 1
         inside = starts + block + length <= bounds[row + 1]
         starts, sizes, row = starts[inside], sizes[inside], row[inside]
-        yield row, starts + block - bounds[row], sizes, ids[least[starts]].view(np.int64)
+        before = bounds[row] - block
+        yield row, starts - before, sizes, least[starts] - before, ids[least[starts]].view(np.int64)
 
 
 def _find_runs(length: int, gram: int):
@@ -87,7 +92,7 @@ def _find_runs(length: int, gram: int):
         for batch in T.pieces(batches, max_bytes=_BLOCK):
             data, bounds = T.raw_bytes(batch.column("text"))
             whole, ids = data.tobytes(), batch.column("text_id").to_numpy()
-            for row, start, size, least in _runs(data, bounds, length, gram):
+            for row, start, size, anchor, least in _runs(data, bounds, length, gram):
                 first = start + bounds[row]
                 bytes_ = np.fromiter(
                     (digest(whole[a:b]) for a, b in zip(first.tolist(), (first + size + length - 1).tolist())),
@@ -99,39 +104,60 @@ def _find_runs(length: int, gram: int):
                         pa.array(ids[row]),
                         pa.array(start.astype(np.int32)),
                         pa.array(size.astype(np.int32)),
+                        pa.array(anchor.astype(np.int32)),
                         pa.array(least),
                         pa.array(bytes_.view(np.int64)),
                     ],
-                    ["text_id", "start", "size", "gram", "run"],
+                    ["text_id", "start", "size", "anchor", "gram", "run"],
                 )
 
     return scan
 
 
-def _single_starts(length: int):
-    """Refine runs start by start. Copies of a text that meet here are taken once."""
+def _pieces(length: int):
+    """Cut the runs listed with each text into pieces of ``PIECE`` starts.
+
+    A start ``j`` places before the last one of its piece has ``j`` bytes
+    before the core that all stretches of the piece share, and the others of
+    ``PIECE - 1`` behind it. ``ahead`` and ``behind`` hold those bytes.
+    """
+    around = PIECE - 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, done = xxhash.xxh3_64_intdigest, None
         for batch in T.pieces(batches):
+            ids = batch.column("text_id").to_numpy()
+            batch = batch.filter(pa.array(np.append(True, ids[1:] != ids[:-1])))  # copies of a text meet here
             data, bounds = T.raw_bytes(batch.column("text"))
-            whole, out = data.tobytes(), []
-            for text_id, base, runs in zip(
-                batch.column("text_id").to_pylist(), bounds.tolist(), batch.column("runs").to_pylist()
-            ):
-                if text_id != done:
-                    for r in runs:
-                        a = r["start"]
-                        out += [
-                            (r["gram"], digest(whole[base + s : base + s + length]) - (1 << 63), text_id, s, r["repeats"])
-                            for s in range(a, a + r["size"])
-                        ]
-                done = text_id
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_()))],
-                    ["gram", "stretch", "text_id", "start", "repeats"],
-                )
+            whole, runs = data.tobytes(), batch.column("runs")
+            row = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy())
+            start, size, anchor, n = (runs.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(4))
+            first, last = (anchor - start) // PIECE, (anchor - start - size + 1) // PIECE
+            count = first - last + 1
+            of = np.repeat(np.arange(len(row)), count)
+            piece = first[of] - (np.arange(len(of)) - (np.cumsum(count) - count)[of])
+            low = np.maximum(anchor - start - size + 1, 0)[of] - piece * PIECE
+            high = (anchor - start)[of] - piece * PIECE
+            core = (anchor + bounds[row])[of] - piece * PIECE
+            end = core - around + length
+            digest = xxhash.xxh3_64_intdigest
+            cores = np.fromiter((digest(whole[a:b]) for a, b in zip(core.tolist(), end.tolist())), np.uint64, len(core))
+            ahead, behind = np.zeros(len(core), np.int64), np.zeros(len(core), np.int64)
+            for k in range(around):
+                ahead = ahead << 8 | data[np.maximum(core - around + k, 0)]
+                behind = behind << 8 | data[np.minimum(end + k, len(data) - 1)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(batch.column("text_id").to_numpy()[row][of]),
+                    pa.array((core - bounds[row][of]).astype(np.int32)),
+                    pa.array(np.maximum(low, 0).astype(np.int32)),
+                    pa.array(np.minimum(high, around).astype(np.int32)),
+                    pa.array(cores.view(np.int64)),
+                    pa.array(ahead),
+                    pa.array(behind),
+                    pa.array(n[of]),
+                ],
+                ["text_id", "last", "low", "high", "core", "ahead", "behind", "n"],
+            )
 
     return scan
 
@@ -139,34 +165,31 @@ def _single_starts(length: int):
 def repeated_stretches(texts: DataFrame, length: int = 200, gram: int = GRAM) -> DataFrame:
     """Starts of all stretches of ``length`` bytes that occur again anywhere.
 
-    Takes all columns of ``texts``, among them ``text`` and its digest
-    ``text_id``; returns ``text_id``, and ``start`` and ``size`` for ``size``
+    ``texts`` has ``text`` and its digest ``text_id``; returns ``text_id``, and ``start`` and ``size`` for ``size``
     starts in a row.
     """
     runs = texts.select("text_id", "text").mapInArrow(
-        _find_runs(length, gram), "text_id long, start int, size int, gram long, run long"
+        _find_runs(length, gram), "text_id long, start int, size int, anchor int, gram long, run long"
     )
     again = runs.groupBy("gram").count().where("count > 1").select("gram")
     runs = cut_lineage(runs.join(again, "gram"))
-    kinds = runs.groupBy("gram", "run").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_id", "start", "size")).alias("one")
-    )
-    kinds = cut_lineage(kinds)
+    one = F.first(F.struct("text_id", "start", "size", "anchor")).alias("one")
+    kinds = cut_lineage(runs.groupBy("gram", "run").agg(F.count(F.lit(1)).alias("n"), one))
     as_whole = runs.join(kinds.where("n > 1").select("gram", "run"), ["gram", "run"]).select("text_id", "start", "size")
 
     differing = kinds.groupBy("gram").count().where("count > 1").select("gram")
-    open_runs = kinds.join(differing, "gram").select("one.*", "gram", (F.col("n") > 1).alias("repeats"))
-    by_text = open_runs.groupBy("text_id").agg(F.collect_list(F.struct("start", "size", "gram", "repeats")).alias("runs"))
-    single = texts.join(by_text, "text_id").mapInArrow(
-        _single_starts(length), "gram long, stretch long, text_id long, start int, repeats boolean"
-    )
-    place = F.struct("text_id", "start")
-    twice = single.groupBy("gram", "stretch").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.bool_or("repeats").alias("repeats")
-    )
-    twice = twice.where("repeats or first <> last").select("gram", "stretch")
-    one_by_one = single.where("not repeats").join(twice, ["gram", "stretch"]).select("text_id", "start", F.lit(1).alias("size"))
-    return as_whole.union(one_by_one).distinct()
+    open_runs = kinds.join(differing, "gram").select("one.*", F.least("n", F.lit(2)).alias("n"))
+    by_text = open_runs.groupBy("text_id").agg(F.collect_list(F.struct("start", "size", "anchor", "n")).alias("runs"))
+    form = "text_id long, last int, low int, high int, core long, ahead long, behind long, n long"
+    pieces = cut_lineage(texts.select("text_id", "text").join(by_text, "text_id").mapInArrow(_pieces(length), form))
+    shared = pieces.groupBy("core").agg(F.sum("n").alias("all")).where("all > 1").select("core")
+    # The j bytes before the core, the 7 - j behind it, and j itself.
+    around = F.expr("(((ahead & (shiftleft(1L, 8 * j) - 1)) << (8 * (7 - j))) | (behind >> (8 * j))) + shiftleft(cast(j as bigint), 56)")
+    starts = pieces.join(shared, "core").withColumn("j", F.explode(F.sequence("low", "high")))
+    starts = starts.select("core", around.alias("around"), "text_id", (F.col("last") - F.col("j")).alias("start"), "n")
+    twice = starts.groupBy("core", "around").agg(F.sum("n").alias("all")).where("all > 1").select("core", "around")
+    singly = starts.where("n = 1").join(twice, ["core", "around"]).select("text_id", "start", F.lit(1).alias("size"))
+    return as_whole.union(singly).distinct()
 
 
 def _cut(length: int):
