@@ -28,9 +28,9 @@ from harvestpanel.llm import text as T
 from harvestpanel.llm.language import held_out
 from harvestpanel.sources.storage import cut_lineage
 
-CLASSES = 64  # the most frequent endings, one class for all others, one for the end of a text
+CLASSES = 32  # the most frequent endings, one class for all others, one for the end of a text
 ROWS = 4096  # hashed rows of each of the three feature tables
-FREQUENT_WORDS = 400_000
+FREQUENT_WORDS = 200_000
 _AT_ONCE = 8192
 _STEP = 0.2
 
