@@ -36,24 +36,8 @@ def is_plain_decimal(text: Column) -> Column:
 
 
 def iso_timestamp_ntz(text: Column) -> Column:
-    """Zoneless ISO text as ``timestamp_ntz``; NULL when malformed."""
-    return F.when(
-        text.rlike(ISO_DATETIME_PATTERN),
-        F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    )
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (``{}`` included).
-
-    ``json_object_keys`` is NULL for anything that does not parse as an
-    object, e.g. a body cut off in transfer; the closing-brace check rejects
-    trailing text after a complete object.
-    """
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"),
-        F.lit(False),
-    )
+    """Zoneless ISO text as ``timestamp_ntz``; NULL when malformed or no date, as the 30th of February."""
+    return F.when(text.rlike(ISO_DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from harvestpanel import defaults
 from harvestpanel.functions.columns import split_hash
-from harvestpanel.operators.lookup import join_lookup
 
 
 def with_split(
@@ -151,7 +150,7 @@ def predict(
 ) -> DataFrame:
     """Add the best-scoring class of each row's item model (NULL without a model)."""
     models = model_table(model, by)
-    joined = join_lookup(rows, models, _keys(by), "left")
+    joined = rows.join(models, _keys(by), "left")
 
     def score(m):
         dot = F.aggregate(

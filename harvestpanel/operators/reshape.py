@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestpanel import defaults
-from harvestpanel.operators.lookup import join_lookup
 from harvestpanel.sources.schemas import year_columns
 
 
@@ -41,7 +40,7 @@ def harmonize(
     out = out or column
     canon = "__canonical"
     lookup = aliases.select(F.col("alias").alias(column), F.col("country").alias(canon))
-    joined = join_lookup(df, lookup, column, "left")
+    joined = df.join(lookup, column, "left")
     return joined.withColumn(out, F.coalesce(F.col(canon), F.col(column))).drop(canon)
 
 

@@ -17,37 +17,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestpanel import defaults
-from harvestpanel.functions.columns import iso_timestamp_ntz
-from harvestpanel.operators.lookup import join_lookup
-from harvestpanel.sources.schemas import RESPONSE_SCHEMA
+from harvestpanel.functions.columns import iso_timestamp_ntz, parse_number
 
 READING_KEY = ["location_code", "station", "date", "datatype"]
 
 
-# The response schema plus the field where a malformed body is kept.
-_PARSE_SCHEMA = T.StructType(
-    RESPONSE_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())]
+# The readings of a response, with every field as text: a value of the wrong
+# type must not cost the rest of its page.
+_READING = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("date", "datatype", "station", "attributes", "value")]
 )
+_PARSE_SCHEMA = T.ArrayType(T.StructType([T.StructField("results", T.ArrayType(_READING))]))
 
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Add ``__doc`` (the parsed body) and ``valid`` (one complete JSON object).
 
-    Each body is parsed once. A body that does not parse keeps its text in
-    ``_corrupt_record``; text after the closing brace is rejected too. The
+    Each body is parsed once, as the only element of an array, so a body that
+    is cut off, or holds more than one object, doesn't count. The
     parse runs inside an outer generator: Catalyst pushes a filter on a
     plain column below any rebalancing exchange into the scan task, but a
     filter on a generator's output stays above it, so parsing runs on every
     task of the rebalanced pages.
     """
-    doc = F.from_json(F.col("body"), _PARSE_SCHEMA)
-    parsed = pages.select("*", F.explode_outer(F.array(doc)).alias("__doc"))
-    valid = (
-        F.col("__doc").isNotNull()
-        & F.col("__doc._corrupt_record").isNull()
-        & F.rtrim(F.col("body")).endswith("}")
+    docs = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _PARSE_SCHEMA)
+    parsed = pages.select("*", F.explode_outer(F.array(docs)).alias("__docs"))
+    valid = (F.size("__docs") == 1) & F.get("__docs", F.lit(0)).isNotNull() & F.ltrim("body").startswith("{")
+    return parsed.select(
+        *pages.columns,
+        F.get("__docs", F.lit(0)).alias("__doc"),
+        F.coalesce(valid, F.lit(False)).alias("valid"),
     )
-    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
 def with_body_check(pages: DataFrame, out: str = "valid") -> DataFrame:
@@ -55,33 +55,40 @@ def with_body_check(pages: DataFrame, out: str = "valid") -> DataFrame:
     return with_parsed_body(pages).drop("__doc").withColumnRenamed("valid", out)
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per reading of every page whose body is a complete JSON object.
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """One row per reading of each page, and one without a reading for a page that has none.
 
-    Columns: page_id, location_code, fetched_at, station, date
-    (timestamp_ntz), datatype, attributes, value. A ``{}`` body and a
-    cut-off body give no rows. The generator's empty rows (pages without
-    readings) are dropped after it.
+    Adds ``valid``: whether the page's body is one complete JSON object.
     """
-    parsed = with_parsed_body(pages.select("page_id", "location_code", "fetched_at", "body"))
+    parsed = with_parsed_body(pages)
     readings = parsed.select(
-        "page_id",
-        "location_code",
-        "fetched_at",
-        F.posexplode_outer(F.when(F.col("valid"), F.col("__doc.results"))).alias("__pos", "__r"),
-    ).where(F.col("__pos").isNotNull())
+        *pages.drop("body").columns,
+        "valid",
+        F.posexplode_outer(F.when(F.col("valid"), F.col("__doc.results"))).alias("position", "__r"),
+    )
     return readings.select(
-        "page_id",
-        "location_code",
-        "fetched_at",
+        *pages.drop("body").columns,
+        "valid",
+        "position",
         F.col("__r.station").alias("station"),
         iso_timestamp_ntz(F.col("__r.date")).alias("date"),
         F.col("__r.datatype").alias("datatype"),
         F.col("__r.attributes").alias("attributes"),
-        F.col("__r.value").alias("value"),
+        parse_number(F.col("__r.value")).alias("value"),
     )
 
 
+def flatten_pages(pages: DataFrame) -> DataFrame:
+    """One row per reading of every page whose body is a complete JSON object.
+
+    Columns: page_id, location_code, fetched_at, station, date
+    (timestamp_ntz), datatype, attributes, value. A ``{}`` body and a
+    cut-off body give no rows; a date or value that can't be read is NULL.
+    """
+    parsed = parsed_pages(pages.select("page_id", "location_code", "fetched_at", "body"))
+    return parsed.where(F.col("position").isNotNull()).drop("valid", "position")
+
+
 def invalid_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body is not a complete JSON object."""
     return with_body_check(pages).where(~F.col("valid")).drop("valid")
@@ -118,7 +125,7 @@ def latest_readings(readings: DataFrame, key: Sequence[str] = READING_KEY) -> Da
 def attach_country(readings: DataFrame, area_codes: DataFrame) -> DataFrame:
     """Tag readings with the country of their location; unknown codes drop."""
     lookup = area_codes.select("location_code", "country")
-    return join_lookup(readings, lookup, "location_code", "inner")
+    return readings.join(lookup, "location_code")
 
 
 def pivot_readings(readings: DataFrame, keys=("location_code", "station", "date")) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from harvestpanel import defaults
 from harvestpanel.operators import reshape
 from harvestpanel.operators.facts import enrich_production, income_classes as classes_of
-from harvestpanel.operators.lookup import join_lookup
 from harvestpanel.operators.ranking import approx_cuts
 from harvestpanel.operators.series import with_change, with_group_stats, with_zscore
 from harvestpanel.functions.columns import is_plain_decimal, parse_number
@@ -23,7 +22,7 @@ from harvestpanel.sources.schemas import (
     PRODUCTION_PANEL_SCHEMA,
     year_columns,
 )
-from harvestpanel.sources.storage import TableStore, new_run_folder
+from harvestpanel.sources.storage import TableStore, open_store
 
 # Lazy panels ---------------------------------------------------------------
 
@@ -53,23 +52,23 @@ def income_panel_frame(
 # Stored panels -------------------------------------------------------------
 
 
-def crops_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def crops_panel(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Long crop production panel, stored as the typed ``crops`` table."""
-    store = TableStore(spark, new_run_folder(spark, "crops_panel"))
+    store = open_store(spark, "crops_panel", store_root)
     return store.replace("crops", crops_panel_frame(spark, data_dir), PRODUCTION_PANEL_SCHEMA)
 
 
-def livestock_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def livestock_panel(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Long livestock production panel, stored as the typed ``livestock`` table."""
-    store = TableStore(spark, new_run_folder(spark, "livestock_panel"))
+    store = open_store(spark, "livestock_panel", store_root)
     return store.replace(
         "livestock", livestock_panel_frame(spark, data_dir), PRODUCTION_PANEL_SCHEMA
     )
 
 
-def income_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_panel(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Long income-per-head panel, stored as the typed ``income`` table."""
-    store = TableStore(spark, new_run_folder(spark, "income_panel"))
+    store = open_store(spark, "income_panel", store_root)
     return store.replace("income", income_panel_frame(spark, data_dir), INCOME_PANEL_SCHEMA)
 
 
@@ -177,7 +176,7 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
         counted, "spelling", inputs.name_aliases(spark, data_dir), out="country"
     )
     known = inputs.area_codes(spark, data_dir).select("country").distinct()
-    return join_lookup(named, known, "country", "left_anti").select(
+    return named.join(known, "country", "left_anti").select(
         "source", "spelling", "country", "rows"
     )
 
@@ -216,13 +215,11 @@ def income_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production lines that lose to an earlier line of the same country and item.
 
-    The earliest line per key is found with a grouped minimum (combined on
-    the map side), then joined back to the lines as a lookup, so a key
-    repeated very often neither fills one window nor one join task.
+    Lines are counted per key first. Only the lines of repeated keys, a small
+    part of the sources, are then joined with the line that is kept.
     """
     aliases = inputs.name_aliases(spark, data_dir)
-    years = defaults.PRODUCTION_YEARS
-    cols = year_columns(years)
+    cols = year_columns(defaults.PRODUCTION_YEARS)
 
     def lines(df, tbl):
         prod = reshape.select_element(df).select(
@@ -234,14 +231,13 @@ def production_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         lines(inputs.livestock_wide(spark, data_dir), "livestock")
     )
     keys = ["tbl", "country", "item"]
-    kept = reshape.first_line_per_key(all_lines, keys).select(
-        *keys,
-        F.col("source_row").alias("kept_source_row"),
-        *[F.col(c).alias(f"kept_{c}") for c in cols],
-    )
-    joined = join_lookup(all_lines, kept, keys, "inner").where(
-        F.col("source_row") > F.col("kept_source_row")
+    first = F.min("source_row").alias("kept_source_row")
+    repeated = all_lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), first).where("lines > 1")
+    copies = all_lines.join(repeated.drop("lines"), keys)
+    kept = copies.where("source_row = kept_source_row").select(
+        *keys, *[F.col(c).alias(f"kept_{c}") for c in cols]
     )
+    joined = copies.where("source_row > kept_source_row").join(kept, keys)
     changed = reshape.differing_cells(
         [F.col(c) for c in cols], [F.col(f"kept_{c}") for c in cols]
     )
@@ -271,47 +267,37 @@ def insert_or_ignore_batches(
     wide: DataFrame,
     aliases: DataFrame,
     store: TableStore,
-    ranges: list[tuple[int, int]],
+    batches: int = 4,
     table: str = "crops",
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Load production lines batch by batch into a table keyed by
     ``(country, year, item)``, never overwriting a key already present.
 
-    Batch ``i`` holds the lines with ``ranges[i][0] <= source_row <
-    ranges[i][1]``. Within a batch the earliest line wins; rows whose key
-    is already stored are dropped with an anti-join, so each committed part
-    only adds new keys and the table is the union of its parts. Committed
-    batches are skipped, which makes a stopped load resume at the first
-    missing batch and re-applying a batch a no-op. ``stop_after`` ends the
-    load after that many newly applied batches.
+    A batch is a range of source rows, and its part is named for the row
+    after its last one. So the table itself says how far a load has come: the
+    next one goes on with the row after that, also when the file has grown
+    since. Within a batch the earliest line wins; rows whose key is already
+    stored are dropped with an anti-join, so each part only adds new keys.
     """
     keys = ["country", "year", "item"]
-    applied = 0
-    for i, (lo, hi) in enumerate(ranges):
-        if i in store.applied_batches(table):
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        lines = wide.where((F.col("source_row") >= lo) & (F.col("source_row") < hi))
+    done = store.applied_batches(table)
+    rest = wide.where(F.col("source_row") >= done[-1]) if done else wide
+    for low, high in source_row_batches(rest, batches):
+        lines = rest.where((F.col("source_row") >= low) & (F.col("source_row") < high))
         batch = reshape.production_panel(lines, aliases)
         present = store.read_batches(table, PRODUCTION_PANEL_SCHEMA).select(*keys)
         new_rows = batch.join(present, keys, "left_anti")
-        store.append_batch(table, i, new_rows.select(*[f.name for f in PRODUCTION_PANEL_SCHEMA]))
-        applied += 1
+        store.append_batch(table, high, new_rows.select(*[f.name for f in PRODUCTION_PANEL_SCHEMA]))
     return store.read_batches(table, PRODUCTION_PANEL_SCHEMA)
 
 
 def production_insert_or_ignore(
-    spark: SparkSession, data_dir: str, batches: int = 4
+    spark: SparkSession, data_dir: str, batches: int = 4, store_root: str | None = None
 ) -> DataFrame:
     """Crop production loaded in source-row batches with insert-or-ignore."""
-    wide = inputs.crops_wide(spark, data_dir)
-    store = TableStore(spark, new_run_folder(spark, "production_insert_or_ignore"))
-    ranges = source_row_batches(wide, batches)
-    return insert_or_ignore_batches(
-        spark, wide, inputs.name_aliases(spark, data_dir), store, ranges
-    )
+    store = open_store(spark, "production_insert_or_ignore", store_root)
+    wide, aliases = inputs.crops_wide(spark, data_dir), inputs.name_aliases(spark, data_dir)
+    return insert_or_ignore_batches(spark, wide, aliases, store, batches)
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,8 +305,8 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A series is one (tbl, country, item) of the crop or livestock panel; a
     year is reported when its production is not NULL. The change flag
-    compares a year with the nearest earlier reported year, so a series
-    with many missing years compares values far apart. Series without any
+    compares a year with the one before it and is 0 after a gap, so gaps tell
+    how many flags of a series say nothing. Series without any
     reported year are listed with NULL years and 0 counts.
     """
     crops = crops_panel_frame(spark, data_dir).withColumn("tbl", F.lit("crops"))

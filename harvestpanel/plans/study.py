@@ -23,7 +23,6 @@ from harvestpanel import defaults
 from harvestpanel.operators import facts as Fx
 from harvestpanel.operators import naive_bayes as NB
 from harvestpanel.operators import weather as W
-from harvestpanel.operators.lookup import join_lookup
 from harvestpanel.plans import production as P
 from harvestpanel.sources import inputs
 from harvestpanel.sources.csv import read_csv, write_csv
@@ -143,7 +142,7 @@ class Study:
         items = self.eligible(min_countries, min_facts).select("item")
         # One row per eligible item: broadcast after its size is checked, so
         # an item holding most facts is never a hot key of a shuffle join.
-        return join_lookup(self.facts, items, "item", "left_semi")
+        return self.facts.join(items, "item", "left_semi")
 
     def split(self, seed=defaults.SPLIT_SEED, **gate) -> DataFrame:
         return NB.with_split(self.eligible_facts(**gate), seed=seed)

@@ -15,8 +15,8 @@ from harvestpanel.operators import weather as W
 from harvestpanel.operators.facts import enrich_weather
 from harvestpanel.sources import inputs
 from harvestpanel.sources.csv import read_csv, write_single_csv
-from harvestpanel.sources.schemas import READINGS_SCHEMA, WEATHER_PANEL_SCHEMA
-from harvestpanel.sources.storage import TableStore, new_run_folder
+from harvestpanel.sources.schemas import QUARANTINE_SCHEMA, READINGS_SCHEMA, WEATHER_PANEL_SCHEMA
+from harvestpanel.sources.storage import TableStore, new_run_folder, open_store
 
 OBSERVATION_COLUMNS = [
     "page_id",
@@ -31,14 +31,14 @@ OBSERVATION_COLUMNS = [
 UPSERT_COLUMNS = [f.name for f in READINGS_SCHEMA]
 
 
-def observation_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_pages(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """One row per reading of every well-formed page, stored as ``readings_raw``."""
-    store = TableStore(spark, new_run_folder(spark, "observation_pages"))
+    store = open_store(spark, "observation_pages", store_root)
     flat = W.flatten_pages(inputs.reading_pages(spark, data_dir))
     return store.replace("readings_raw", flat.select(*OBSERVATION_COLUMNS))
 
 
-def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_validation(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Pages with a malformed body, and whether a later good copy exists.
 
     The bad pages are written to a ``quarantine`` table. The good copies
@@ -48,7 +48,7 @@ def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = W.with_body_check(inputs.reading_pages(spark, data_dir))
     request = ["location_code", "start_date", "end_date", "page_offset"]
     bad = pages.where(~F.col("valid")).drop("valid")
-    store = TableStore(spark, new_run_folder(spark, "page_validation"))
+    store = open_store(spark, "page_validation", store_root)
     store.replace("quarantine", bad)
     latest_good = (
         pages.where("valid").groupBy(*request).agg(F.max("fetched_at").alias("__good_at"))
@@ -68,45 +68,30 @@ def latest_readings_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge readings into a keyed table: latest fetch wins, ties to larger page id."""
-    return W.latest_readings(table.unionByName(batch)).select(*UPSERT_COLUMNS)
-
-
-def apply_daily_batches(
-    spark: SparkSession, pages: DataFrame, store: TableStore, stop_after: int | None = None
-) -> DataFrame:
+def apply_daily_batches(spark: SparkSession, pages: DataFrame, store: TableStore) -> DataFrame:
     """Merge pages into the keyed readings table one fetch day at a time.
 
-    The pages are parsed once into a ``staged`` table partitioned by fetch
-    day (UTC); each day's merge then reads only its own partition. Each
-    day's winners are committed as one part of the ``readings`` table, and
-    the table is the latest reading per key over all parts. Days already
-    committed are skipped, so a stopped load resumes from the first missing
-    day and re-applying a day changes nothing. Bad pages go to the
-    ``quarantine`` table, also by day. ``stop_after`` ends the load after
-    that many newly applied days (used to exercise resuming).
+    All fetch days (UTC) of ``pages`` that the table doesn't have yet are
+    parsed together into a ``staged`` table, one partition a day, and each
+    day's winners are committed as one part of ``readings``. The table is the
+    latest reading per key over all parts. A stopped load goes on with the
+    first missing day, a day that arrives in a later call is added then, and
+    applying a day again changes nothing. Pages without a complete body go to
+    the ``quarantine`` table, also by day.
     """
-    if not store.versions("staged"):
-        dated = W.with_body_check(pages).withColumn("day", epoch_day(F.col("fetched_at")))
-        store.replace(
-            "quarantine", dated.where(~F.col("valid")).drop("valid", "body"), partition_by=["day"]
-        )
-        staged = W.flatten_pages(dated.where("valid")).withColumn(
-            "day", epoch_day(F.col("fetched_at"))
-        )
-        store.replace("staged", staged, partition_by=["day"])
-    staged = store.read("staged")
-    days = [int(r[0]) for r in staged.select("day").distinct().orderBy("day").collect()]
-    applied = 0
-    for day in days:
-        if day in store.applied_batches("readings"):
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        todays = staged.where(F.col("day") == F.lit(day))
-        store.append_batch("readings", day, W.latest_readings(todays).select(*UPSERT_COLUMNS))
-        applied += 1
+    dated = pages.withColumn("day", epoch_day(F.col("fetched_at")))
+    applied = store.applied_batches("readings")
+    days = [r.day for r in dated.select("day").distinct().orderBy("day").collect()]
+    missing = [d for d in days if d not in applied]
+    if missing:
+        parsed = W.parsed_pages(dated.where(F.col("day").isin(missing)))
+        staged = store.replace("staged", parsed, partition_by=["day"])
+        for day in missing:
+            todays = staged.where(F.col("day") == F.lit(day))
+            bad = todays.where(~F.col("valid")).select(*[f.name for f in QUARANTINE_SCHEMA])
+            store.append_batch("quarantine", day, bad)
+            good = todays.where(F.col("position").isNotNull())
+            store.append_batch("readings", day, W.latest_readings(good).select(*UPSERT_COLUMNS))
     return current_readings(store)
 
 
@@ -117,9 +102,9 @@ def current_readings(store: TableStore) -> DataFrame:
     )
 
 
-def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Pages merged day by day into a keyed readings table (latest fetch wins)."""
-    store = TableStore(spark, new_run_folder(spark, "readings_upsert"))
+    store = open_store(spark, "readings_upsert", store_root)
     return apply_daily_batches(spark, inputs.reading_pages(spark, data_dir), store)
 
 
@@ -165,12 +150,12 @@ def weather_panel_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_panel(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Yearly weather panel per country, stored as the ``weather`` table.
 
     Malformed pages are written to the ``quarantine`` table of the run.
     """
-    store = TableStore(spark, new_run_folder(spark, "weather_panel"))
+    store = open_store(spark, "weather_panel", store_root)
     pages = inputs.reading_pages(spark, data_dir)
     store.replace("quarantine", W.invalid_pages(pages))
     panel = W.weather_panel(pages, inputs.area_codes(spark, data_dir))
@@ -188,15 +173,9 @@ def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather panel written as one CSV file with a header, then read back.
-
-    The file is written twice into the same run folder to exercise the
-    replacement of an existing file; the second write is what is returned.
-    """
+    """Weather panel written as one CSV file with a header, then read back."""
     target = f"{new_run_folder(spark, 'weather_csv_sink')}/weather"
-    panel = weather_panel_frame(spark, data_dir)
-    write_single_csv(panel, target)
-    path = write_single_csv(panel, target)
+    path = write_single_csv(weather_panel_frame(spark, data_dir), target)
     return read_csv(spark, path, WEATHER_PANEL_SCHEMA)
 
 

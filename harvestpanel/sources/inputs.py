@@ -19,38 +19,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan that yields fewer splits than the cluster has cores that
-    many partitions.
-
-    A file written as one Parquet row group is read by one task however
-    large it is, which serializes JSON parsing and unpivoting. Such a scan
-    is rebalanced round-robin; filters and column pruning still reach the
-    Parquet scan below the exchange. Large inputs already arrive in many
-    splits and pass through unchanged, so their rows are never shuffled
-    just for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_declared(
-    spark: SparkSession, path: str, schema, heavy_rows: bool = False
+    spark: SparkSession, path: str, schema, partitions: int | None = None
 ) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; fail naming missing columns.
 
-    ``heavy_rows`` marks tables whose rows each cost real work (JSON bodies,
-    wide year rows); only those are spread over the cluster when the file
-    arrives in fewer splits than there are cores.
+    ``partitions`` deals the rows out to that many tasks first. It helps where
+    one large row group holds rows that each cost real work, and shuffles the
+    whole table, so it is off unless asked for.
     """
     present = set(spark.read.parquet(path).columns)
     missing = [f.name for f in schema if f.name not in present]
     if missing:
         raise ValueError(f"{path} lacks declared columns: {', '.join(missing)}")
     df = spark.read.schema(schema).parquet(path)
-    return spread(df) if heavy_rows else df
+    return df.repartition(partitions) if partitions else df
 
 
 def crops_wide(spark, data_dir, years=defaults.PRODUCTION_YEARS) -> DataFrame:
@@ -58,7 +41,6 @@ def crops_wide(spark, data_dir, years=defaults.PRODUCTION_YEARS) -> DataFrame:
         spark,
         table_path(data_dir, "crops_wide"),
         schemas.production_wide_schema(years),
-        heavy_rows=True,
     )
 
 
@@ -67,7 +49,6 @@ def livestock_wide(spark, data_dir, years=defaults.PRODUCTION_YEARS) -> DataFram
         spark,
         table_path(data_dir, "livestock_wide"),
         schemas.production_wide_schema(years),
-        heavy_rows=True,
     )
 
 
@@ -89,7 +70,7 @@ def name_aliases(spark, data_dir) -> DataFrame:
 
 def reading_pages(spark, data_dir) -> DataFrame:
     return read_declared(
-        spark, table_path(data_dir, "reading_pages"), schemas.READING_PAGES_SCHEMA, heavy_rows=True
+        spark, table_path(data_dir, "reading_pages"), schemas.READING_PAGES_SCHEMA
     )
 
 

@@ -156,3 +156,12 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("fetched_at", T.TimestampType()),
     ]
 )
+
+# Pages without a complete body, as the daily load sets them aside.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("location_code", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)

@@ -36,6 +36,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, making the folder it goes to."""
+    fs, old = _jvm_path(spark, source)
+    _, new = _jvm_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it is absent)."""
     fs, p = _jvm_path(spark, path)
@@ -96,6 +105,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def open_store(spark: SparkSession, job: str, root: str | None = None) -> TableStore:
+    """The tables under ``root``, which a later run replaces or continues, or else new ones."""
+    return TableStore(spark, root or new_run_folder(spark, job))
+
+
 class TableStore:
     """Versioned and batched tables under one root folder."""
 
@@ -144,10 +158,12 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.read(name)
+        return self.read(name, df.schema)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The current version; ``schema`` is needed only where it may have no rows."""
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.current_path(name))
 
     # Batched tables -----------------------------------------------------
     def _committed_parts(self, name: str) -> dict[int, str]:

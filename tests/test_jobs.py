@@ -9,10 +9,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from harvestpanel.functions.columns import epoch_day
 from harvestpanel.plans import production, reports, study, weather
 from harvestpanel.sources import inputs
 from harvestpanel.sources.csv import read_csv, write_csv, write_single_csv
-from harvestpanel.sources.schemas import RESULTS_SCHEMA
+from harvestpanel.sources.schemas import QUARANTINE_SCHEMA, RESULTS_SCHEMA
 from harvestpanel.sources.storage import TableStore, new_run_folder
 
 
@@ -58,36 +59,67 @@ def test_random_split_replay_scores_every_eligible_item(spark, root):
     assert all(r.accuracy is None or 0.0 <= r.accuracy <= 1.0 for r in replay.values())
 
 
-def test_insert_or_ignore_is_independent_of_batching_and_resumes(spark, sf):
+def test_insert_or_ignore_goes_on_when_the_file_has_grown(spark, sf):
     wide = inputs.crops_wide(spark, sf)
     aliases = inputs.name_aliases(spark, sf)
     whole = production.crops_panel_frame(spark, sf)
+    half = wide.agg(F.expr("median(source_row)")).first()[0]
     store = TableStore(spark, new_run_folder(spark, "test_insert_or_ignore"))
-    ranges = production.source_row_batches(wide, 5)
-    partial = production.insert_or_ignore_batches(spark, wide, aliases, store, ranges, stop_after=2)
-    assert store.applied_batches("crops") == [0, 1]
-    assert partial.count() < whole.count()
-    resumed = production.insert_or_ignore_batches(spark, wide, aliases, store, ranges)
-    assert store.applied_batches("crops") == list(range(len(ranges)))
-    assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
-    again = production.insert_or_ignore_batches(spark, wide, aliases, store, ranges)
-    assert again.count() == whole.count()
-    other = TableStore(spark, new_run_folder(spark, "test_insert_or_ignore_two"))
-    two = production.insert_or_ignore_batches(
-        spark, wide, aliases, other, production.source_row_batches(wide, 2)
+    partial = production.insert_or_ignore_batches(
+        spark, wide.where(F.col("source_row") < half), aliases, store, 3
     )
-    assert two.exceptAll(whole).count() == 0 and whole.exceptAll(two).count() == 0
+    assert 0 < partial.count() < whole.count()
+    resumed = production.insert_or_ignore_batches(spark, wide, aliases, store, 2)
+    assert len(store.applied_batches("crops")) == 5
+    assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
+    production.insert_or_ignore_batches(spark, wide, aliases, store)
+    assert len(store.applied_batches("crops")) == 5
 
 
-def test_daily_upsert_resumes_and_matches_all_at_once(spark, sf):
+def test_daily_upsert_adds_days_that_arrive_later(spark, sf):
     pages = inputs.reading_pages(spark, sf)
+    broken = weather.W.invalid_pages(pages).select("page_id")
+    early = epoch_day(F.col("fetched_at")) < pages.agg(F.median(epoch_day(F.col("fetched_at")))).first()[0]
     store = TableStore(spark, new_run_folder(spark, "test_upsert"))
-    weather.apply_daily_batches(spark, pages, store, stop_after=3)
-    assert len(store.applied_batches("readings")) == 3
+    first = weather.apply_daily_batches(spark, pages.where(early).join(broken, "page_id", "left_anti"), store)
+    days = store.applied_batches("readings")
     final = weather.apply_daily_batches(spark, pages, store)
     at_once = weather.latest_readings_frame(spark, sf)
+    assert first.count() > 0 and len(store.applied_batches("readings")) > len(days) > 0
     assert final.exceptAll(at_once).count() == 0 and at_once.exceptAll(final).count() == 0
-    assert store.read("quarantine").count() == weather.W.invalid_pages(pages).count()
+
+
+def test_jobs_replace_or_continue_their_tables(spark, sf):
+    root = new_run_folder(spark, "test_store_root")
+    production.income_panel(spark, sf, store_root=root)
+    again = production.income_panel(spark, sf, store_root=root)
+    assert TableStore(spark, root).versions("income") == [1, 2]
+    assert again.count() == production.income_panel_frame(spark, sf).count()
+    loaded = weather.readings_upsert(spark, sf, store_root=root)
+    parts = TableStore(spark, root).applied_batches("readings")
+    assert weather.readings_upsert(spark, sf, store_root=root).count() == loaded.count()
+    assert TableStore(spark, root).applied_batches("readings") == parts
+
+
+def test_pages_are_checked_whole_but_read_value_by_value(spark):
+    # Made-up bodies, some deliberately broken.
+    reading = '{"date":"%s","datatype":"PRCP","station":"S1","attributes":"","value":%s}'
+    page = '{"results":[%s]}'
+    bodies = {
+        1: page % ",".join((reading % ("1990-01-01T00:00:00", "12.5"), reading % ("1991-01-01T00:00:00", '"n/a"'))),
+        2: page % (reading % ("1961-02-30T00:00:00", "3")),
+        3: page % (reading % ("1990-01-01T00:00:00", "1")) + "{}",
+        4: "{},{}",
+        5: '{"results":[{"date":"1990',
+        6: "{}",
+        7: "[1]",
+    }
+    pages = spark.createDataFrame(list(bodies.items()), "page_id long, body string").selectExpr(
+        "page_id", "'LOC:A' location_code", "timestamp'2017-11-20' fetched_at", "body"
+    )
+    got = weather.W.flatten_pages(pages).orderBy("page_id", "date").collect()
+    assert [(r.page_id, r.date and r.date.year, r.value) for r in got] == [(1, 1990, 12.5), (1, 1991, None), (2, None, 3.0)]
+    assert sorted(r.page_id for r in weather.W.invalid_pages(pages).collect()) == [3, 4, 5, 7]
 
 
 def test_late_refetch_replaces_the_earlier_reading(spark):
@@ -105,13 +137,13 @@ def test_late_refetch_replaces_the_earlier_reading(spark):
     store = TableStore(spark, new_run_folder(spark, "test_late"))
     got = weather.apply_daily_batches(spark, pages, store).collect()
     assert [(r.page_id, r.value) for r in got] == [(2, 120.0)]
-    assert [r.page_id for r in store.read("quarantine").collect()] == [3]
+    assert [r.page_id for r in store.read_batches("quarantine", QUARANTINE_SCHEMA).collect()] == [3]
 
 
 def test_results_csv_round_trip_keeps_awkward_names(spark):
     # Made-up item names with commas, quotes and apostrophes.
     rows = [
-        ("Roots and Tubers,Total", 0.3, 3680, 112),
+        ("Reeds, dried", 0.41, 12, 3),
         ('Nuts "in shell"', None, 10, 2),
         ("Farmer's choice", 0.25, 5, 1),
     ]
@@ -123,6 +155,7 @@ def test_results_csv_round_trip_keeps_awkward_names(spark):
     back = read_csv(spark, target, RESULTS_SCHEMA)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     text = "".join(r.value for r in spark.read.text(target).collect())
+    assert '"Farmer\'s choice"' in text
     assert '"Nuts ""in shell"""' in text
 
 
@@ -133,11 +166,19 @@ def test_single_csv_is_one_file_and_replaces_the_earlier_one(spark):
     )
     target = f"{new_run_folder(spark, 'test_single_csv')}/weather"
     write_single_csv(df.limit(1), target)
-    path = write_single_csv(df, target)
-    back = read_csv(spark, path, df.schema)
+    write_single_csv(df, target)
+    back = read_csv(spark, target, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_marker_is_read_as_null(spark):
+    target = f"{new_run_folder(spark, 'test_marker')}/income"
+    write_csv(spark.createDataFrame([("Norland", ".."), ("Sudland", "12.5")], "country string, amount string"), target)
+    back = read_csv(spark, target, null_value="..")
+    assert back.dtypes == [("country", "string"), ("amount", "double")]
+    assert sorted((r.country, r.amount) for r in back.collect()) == [("Norland", None), ("Sudland", 12.5)]
+
+
 def test_unknown_item_slice_is_empty(spark, sf):
     assert study.item_slice(spark, sf, item="No such item, \"quoted\" isn't").count() == 0
 

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from harvestpanel.functions.columns import is_json_object, parse_number
+from harvestpanel.functions.columns import parse_number
 from harvestpanel.operators import naive_bayes as NB
 from harvestpanel.operators import report as R
 from harvestpanel.operators.facts import income_classes
-from harvestpanel.operators.lookup import join_lookup
 from harvestpanel.operators.ranking import with_ntile
 from harvestpanel.operators.reshape import (
     exclude,
@@ -22,6 +21,7 @@ from harvestpanel.operators.reshape import (
     unpivot_years,
 )
 from harvestpanel.operators.series import enrich_series
+from harvestpanel.operators.weather import attach_country
 
 
 def test_change_flag_and_zscore_follow_the_series_rules(spark):
@@ -218,17 +218,12 @@ def test_production_panel_keeps_exact_production_lines_only(spark):
     ]
 
 
-def test_parse_number_and_json_checks(spark):
+def test_parse_number(spark):
     cells = spark.createDataFrame(
         [("1834.27",), ("  12.5 ",), ("..",), ("",), (None,), ("NaN",), ("1e3",)], "c string"
     )
     got = [r.v for r in cells.select(parse_number(F.col("c")).alias("v")).collect()]
     assert got == [1834.27, 12.5, None, None, None, None, 1000.0]
-    bodies = spark.createDataFrame(
-        [('{"results":[]}',), ("{}",), ('{"results":[{"a":1}',), ("junk",), (None,), ("[1]",)], "b string"
-    )
-    flags = [r.ok for r in bodies.select(is_json_object(F.col("b")).alias("ok")).collect()]
-    assert flags == [True, True, False, False, False, False]
 
 
 def test_rescale_and_scale(spark):
@@ -249,16 +244,13 @@ def test_ranked_orders_nulls_last_and_breaks_ties_by_item(spark):
     assert got == [(1, "d"), (2, "a"), (3, "b")]
 
 
-def test_salted_lookup_join_equals_broadcast_join(spark):
-    # One hot key holding most rows, as one weather location does.
-    big = spark.range(0, 5000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("k1")).otherwise(F.lit("hot")).alias("k"), "id"
-    ).unionByName(spark.createDataFrame([("none", 99999)], "k string, id long"))
-    lookup = spark.createDataFrame([("hot", "H"), ("k1", "K")], "k string, v string")
-    for how in ["inner", "left", "left_semi", "left_anti"]:
-        a = join_lookup(big, lookup, "k", how)
-        b = join_lookup(big, lookup, "k", how, max_broadcast_rows=0, salt_buckets=8)
-        assert sorted(a.collect()) == sorted(b.select(*a.columns).collect()), how
+def test_one_hot_location_gets_its_country(spark):
+    # One location with most readings, and one without a country.
+    readings = spark.range(0, 5000).selectExpr("if(id % 3 = 0, 'L1', 'hot') location_code", "id")
+    readings = readings.union(spark.createDataFrame([("none", 1)], "location_code string, id long"))
+    codes = spark.createDataFrame([("hot", "Norland"), ("L1", "Sudland")], "location_code string, country string")
+    got = {r.country: r["count"] for r in attach_country(readings, codes).groupBy("country").count().collect()}
+    assert got == {"Norland": 3333, "Sudland": 1667}
 
 
 def test_ranking_without_limit_numbers_every_row(spark):
