@@ -14,7 +14,8 @@ bucket-pointer refinement:
 3. Where a bucket holds runs that differ, at the edges of a passage, they are
    cut into pieces of eight starts, counted from the gram. The stretches of a
    piece share a long core; pieces are bucketed by that, and within a bucket
-   the seven bytes around the core tell one stretch from another.
+   the seven bytes around the core tell one piece, and then one stretch, from
+   another.
 
 Only runs are shuffled, about one for each 75 bytes of text. Buckets are
 counted, never gathered, so a passage in a third of all texts is no burden.
@@ -28,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +116,27 @@ def _find_runs(length: int, gram: int):
     return scan
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text for its way through a shuffle."""
+    pack = zstandard.ZstdCompressor(level=3, write_checksum=False).compress
+    for batch in T.pieces(batches):
+        packed = [pack(t.encode()) for t in batch.column("text").to_pylist()]
+        yield T.with_columns(batch, "text", packed=pa.array(packed, pa.binary()))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in T.pieces(batches, "packed", max_bytes=2 << 20):
+        texts = pa.array([unpack(t) for t in batch.column("packed").to_pylist()], pa.binary()).cast(pa.string())
+        yield T.with_columns(batch, "packed", text=texts)
+
+
+def pack(texts: DataFrame) -> DataFrame:
+    """The rows with ``packed``, the compressed text, in place of ``text``."""
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text"]
+    return texts.mapInArrow(_packed, ", ".join([*fields, "packed binary"]))
+
+
 def _pieces(length: int):
     """Cut the runs listed with each text into pieces of ``PIECE`` starts.
 
@@ -124,7 +147,7 @@ def _pieces(length: int):
     around = PIECE - 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.pieces(batches):
+        for batch in _unpacked(batches):
             ids = batch.column("text_id").to_numpy()
             batch = batch.filter(pa.array(np.append(True, ids[1:] != ids[:-1])))  # copies of a text meet here
             data, bounds = T.raw_bytes(batch.column("text"))
@@ -181,20 +204,27 @@ def repeated_stretches(texts: DataFrame, length: int = 200, gram: int = GRAM) ->
     open_runs = kinds.join(differing, "gram").select("one.*", F.least("n", F.lit(2)).alias("n"))
     by_text = open_runs.groupBy("text_id").agg(F.collect_list(F.struct("start", "size", "anchor", "n")).alias("runs"))
     form = "text_id long, last int, low int, high int, core long, ahead long, behind long, n long"
-    pieces = cut_lineage(texts.select("text_id", "text").join(by_text, "text_id").mapInArrow(_pieces(length), form))
+    pieces = cut_lineage(pack(texts.select("text_id", "text")).join(by_text, "text_id").mapInArrow(_pieces(length), form))
     shared = pieces.groupBy("core").agg(F.sum("n").alias("all")).where("all > 1").select("core")
+    pieces = pieces.join(shared, "core")
+    same = ["core", "ahead", "behind", "low", "high"]
+    alike = pieces.groupBy(*same).agg(F.sum("n").alias("n"), F.first(F.struct("text_id", "last")).alias("one"))
+    by_piece = pieces.where("n = 1").join(alike.where("n > 1").select(*same), same)
+    by_piece = by_piece.selectExpr("text_id", "last - high start", "high - low + 1 size")
+
+    mixed = alike.groupBy("core").count().where("count > 1").select("core")
+    starts = alike.join(mixed, "core").withColumn("j", F.explode(F.sequence("low", "high")))
     # The j bytes before the core, the 7 - j behind it, and j itself.
-    around = F.expr("(((ahead & (shiftleft(1L, 8 * j) - 1)) << (8 * (7 - j))) | (behind >> (8 * j))) + shiftleft(cast(j as bigint), 56)")
-    starts = pieces.join(shared, "core").withColumn("j", F.explode(F.sequence("low", "high")))
-    starts = starts.select("core", around.alias("around"), "text_id", (F.col("last") - F.col("j")).alias("start"), "n")
+    around = "(((ahead & (shiftleft(1L, 8 * j) - 1)) << (8 * (7 - j))) | (behind >> (8 * j))) + shiftleft(cast(j as bigint), 56)"
+    starts = starts.selectExpr("core", f"{around} around", "one.text_id", "one.last - j start", "n")
     twice = starts.groupBy("core", "around").agg(F.sum("n").alias("all")).where("all > 1").select("core", "around")
     singly = starts.where("n = 1").join(twice, ["core", "around"]).select("text_id", "start", F.lit(1).alias("size"))
-    return as_whole.union(singly).distinct()
+    return as_whole.union(by_piece).union(singly).distinct()
 
 
 def _cut(length: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.pieces(batches):
+        for batch in _unpacked(batches):
             data, bounds = T.raw_bytes(batch.column("text"))
             whole, ends = data.tobytes(), bounds.tolist()
             removed, spans, kept = [], [], []
@@ -236,7 +266,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     found = repeated_stretches(texts, length).groupBy("text_id").agg(
         F.collect_list(F.struct("start", "size")).alias("found")
     )
-    joined = texts.join(found, "text_id", "left").select("rest", "text", "found")
+    joined = pack(texts).join(found, "text_id", "left").select("rest", "packed", "found")
     form = f"rest {joined.schema['rest'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
     return joined.mapInArrow(_cut(length), form).select("rest.*", *ADDED).drop("_")
 
