@@ -205,15 +205,17 @@ def repeated_stretches(texts: DataFrame, length: int = 200, gram: int = GRAM) ->
     by_text = open_runs.groupBy("text_id").agg(F.collect_list(F.struct("start", "size", "anchor", "n")).alias("runs"))
     form = "text_id long, last int, low int, high int, core long, ahead long, behind long, n long"
     pieces = cut_lineage(pack(texts.select("text_id", "text")).join(by_text, "text_id").mapInArrow(_pieces(length), form))
-    shared = pieces.groupBy("core").agg(F.sum("n").alias("all")).where("all > 1").select("core")
-    pieces = pieces.join(shared, "core")
     same = ["core", "ahead", "behind", "low", "high"]
-    alike = pieces.groupBy(*same).agg(F.sum("n").alias("n"), F.first(F.struct("text_id", "last")).alias("one"))
-    by_piece = pieces.where("n = 1").join(alike.where("n > 1").select(*same), same)
+    pieces = pieces.withColumn("piece", F.xxhash64(*same[1:]))
+    alike = pieces.groupBy("core", "piece").agg(F.sum("n").alias("all")).where("all > 1").select("core", "piece")
+    by_piece = pieces.where("n = 1").join(alike, ["core", "piece"])
     by_piece = by_piece.selectExpr("text_id", "last - high start", "high - low + 1 size")
 
-    mixed = alike.groupBy("core").count().where("count > 1").select("core")
-    starts = alike.join(mixed, "core").withColumn("j", F.explode(F.sequence("low", "high")))
+    mixed = pieces.groupBy("core").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a <> b").select("core")
+    kinds = pieces.join(mixed, "core").groupBy(*same).agg(
+        F.sum("n").alias("n"), F.first(F.struct("text_id", "last")).alias("one")
+    )
+    starts = kinds.withColumn("j", F.explode(F.sequence("low", "high")))
     # The j bytes before the core, the 7 - j behind it, and j itself.
     around = "(((ahead & (shiftleft(1L, 8 * j) - 1)) << (8 * (7 - j))) | (behind >> (8 * j))) + shiftleft(cast(j as bigint), 56)"
     starts = starts.selectExpr("core", f"{around} around", "one.text_id", "one.last - j start", "n")
