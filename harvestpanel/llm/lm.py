@@ -194,6 +194,23 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     return model._replace(weights=weights)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Words from some frequency on, chosen so that there are at most ``most`` of them.
+
+    The frequency comes from a histogram of bounded size. Sorting for the top
+    words instead would send as many from every partition to the driver.
+    """
+    step = F.floor(F.log2("n") * 16)
+    rows = counts.groupBy(step.alias("step")).count().collect()
+    least, words = float("inf"), 0
+    for r in sorted(rows, reverse=True):
+        words += r["count"]
+        if words > most:
+            break
+        least = r.step
+    return counts.where(step >= F.lit(least))
+
+
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words, logs = shared.value
@@ -236,7 +253,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_words: int = FREQ
     """
     counts = cut_lineage(count_words(training))
     model = train(training, counts)
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "n").toPandas().sort_values("word")
+    top = _most_frequent(counts, frequent_words).select("word", "n").toPandas().sort_values("word")
     table = (model, top["word"].to_numpy(np.int64), np.log10(top["n"].to_numpy(np.float64) + 1))
     shared = docs.sparkSession.sparkContext.broadcast(table)  # bounded by the number of frequent words
     rows = docs.drop(*ADDED)

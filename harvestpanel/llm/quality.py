@@ -92,7 +92,8 @@ def train(examples: DataFrame, training_texts: int = TRAINING_TEXTS) -> QualityM
     known = examples.where("text is not null and quality in (0, 1)").select("quality", "text")
     share = known.groupBy("quality").agg((F.lit(training_texts * 1e6) / F.count(F.lit(1))).alias("share"))
     picked = known.join(share, "quality").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
-    rows = sorted((r.quality, r.text.encode()) for r in picked.select("quality", "text").collect())
+    # Copies of a text are picked together, however many there are; one of them is enough.
+    rows = sorted((r.quality, r.text.encode()) for r in picked.select("quality", "text").distinct().collect())
     part = {q: [t for k, t in rows if k == q] for q in (0, 1)}
     if not part[0] or not part[1]:  # one class or none: no text says more than the share of good ones
         return QualityModel(b"", b"", 0.0, 0.0 if not rows else 5.0 if part[1] else -5.0)

@@ -94,6 +94,10 @@ def test_copied_keys_are_examples_and_rare_ones_are_masked(spark):
     assert shown in clean[0] and own not in clean[6] and "[secret]" in clean[6] and len(clean) == 9
 
 
+def test_digests_without_any_digit_are_found():
+    assert [c[:3] for c in secrets.candidates("see " + "abcdef" * 4 + ".")] == [(2, 4, 28)]
+
+
 @pytest.mark.parametrize("split", [simhash.ENTRY_SPLIT, 3])
 def test_near_fingerprints_connect_like_all_pairs(spark, monkeypatch, split):
     monkeypatch.setattr(simhash, "ENTRY_SPLIT", split)
