@@ -66,23 +66,16 @@ def join_facts(production: DataFrame, weather: DataFrame, classes: DataFrame) ->
     """Inner-join enriched production, enriched weather and income classes.
 
     Both joins use ``(country, year)``, so Spark partitions the three inputs
-    the same way and the second join needs no extra shuffle of the first
-    one's output. A ``(country, year)`` holds at most one row per item.
+    the same way; neither the second join nor keeping exactly equal facts
+    once needs another shuffle. An item may come from several sources: all
+    its facts of a year share one rainfall anomaly, so equal ones do merge.
     """
     p = production.select("country", "year", "item", "change")
     w = weather.select("country", "year", "zscore")
     g = classes.select("country", "year", "class")
     return p.join(w, ["country", "year"], "inner").join(g, ["country", "year"], "inner").select(
         *FACT_COLUMNS
-    )
-
-
-def union_facts(*facts: DataFrame) -> DataFrame:
-    """Union of fact sets with exactly equal rows kept once."""
-    out = facts[0]
-    for f in facts[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    ).distinct()
 
 
 def item_catalog(*panels: DataFrame) -> DataFrame:

@@ -85,10 +85,12 @@ def fit(
     label: str = "label",
     features: str = "features",
     smoothing: float = defaults.SMOOTHING,
+    weight: str | None = None,
 ) -> DataFrame:
     """Class parameters per ``by``: ``by, class, train_rows, log_prior, log_theta``.
 
-    ``dims`` is the length of the feature vectors. One grouped pass sums
+    ``dims`` is the length of the feature vectors; a row stands for as many
+    training rows as its column ``weight`` says. One grouped pass sums
     each feature position per class (plain sums, combined on the map
     side); the per-item totals are a window over at most one row per class
     of the item. Negative features are rejected, as multinomial Naive Bayes
@@ -96,10 +98,11 @@ def fit(
     """
     keys = _keys(by)
     vec = F.col(features)
+    times = F.col(weight) if weight else F.lit(1)
     sums = train.groupBy(*keys, label).agg(
-        F.count(F.lit(1)).alias("train_rows"),
+        F.sum(times).alias("train_rows"),
         F.min(F.array_min(vec)).alias("__lowest"),
-        *[F.sum(vec[i]).alias(f"__s{i}") for i in range(dims)],
+        *[F.sum(vec[i] * times).alias(f"__s{i}") for i in range(dims)],
     )
     per_item = Window.partitionBy(*keys)
     lam = F.lit(float(smoothing))
@@ -173,16 +176,19 @@ def accuracy(
     by: str | Sequence[str] = "item",
     label: str = "class",
     prediction: str = "prediction",
+    weight: str | None = None,
 ) -> DataFrame:
     """Per item of ``items``: test rows, correct predictions and accuracy.
 
+    A scored row stands for as many test rows as its column ``weight`` says.
     Accuracy is NULL when the item has no test rows or no training rows;
     an item without test rows still appears with 0 test rows.
     """
     keys = _keys(by)
+    times = F.col(weight) if weight else F.lit(1)
     stats = scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count(F.when(F.col(prediction) == F.col(label), F.lit(1))).alias("correct"),
+        F.sum(times).alias("test_rows"),
+        F.sum(F.when(F.col(prediction) == F.col(label), times)).alias("correct"),
     )
     trained = model.select(*keys).distinct().withColumn("__trained", F.lit(True))
     out = items.select(*keys).join(stats, keys, "left").join(trained, keys, "left")

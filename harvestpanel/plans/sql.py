@@ -459,15 +459,57 @@ NB_PREDICT_WEATHER_SQL = f"WITH {_model(weather_features=True)} SELECT * EXCLUDE
 NB_ACCURACY_SQL = f"WITH {_model()} SELECT * EXCLUDE (seed) FROM accuracy"
 ITEM_ACCURACY_SQL = f"WITH {_model()} SELECT * FROM results"
 ITEM_ACCURACY_KNOWN_INCOME_SQL = f"WITH {_model(known_only=True)} SELECT * FROM results"
-ANOMALY_BIN_BALANCE_SQL = f"""WITH {_model()}
-SELECT item,
+ANOMALY_BIN_BALANCE_SQL = f"""WITH {_model()},
+binned AS (SELECT item,
        CASE WHEN round(zscore, 6) IS NULL THEN 'none'
             WHEN round(zscore, 6) < -1 THEN '< -1'
             WHEN round(zscore, 6) < 0 THEN '[-1, 0)'
             WHEN round(zscore, 6) < 1 THEN '[0, 1)'
             ELSE '>= 1' END AS zscore_bin,
-       class, CAST(count(*) AS BIGINT) AS test_facts
-FROM split WHERE NOT is_train GROUP BY 1, 2, 3"""
+       class FROM split WHERE NOT is_train)
+SELECT e.item, b.zscore_bin, c.class, CAST(count(t.item) AS BIGINT) AS test_facts
+FROM eligible e
+CROSS JOIN (VALUES ('none'), ('< -1'), ('[-1, 0)'), ('[0, 1)'), ('>= 1')) b(zscore_bin)
+CROSS JOIN (VALUES (1), (2), (3), (4), (5)) c(class)
+LEFT JOIN binned t ON t.item = e.item AND t.zscore_bin = b.zscore_bin AND t.class = c.class
+GROUP BY 1, 2, 3"""
+CLASS_CONFUSION_SQL = f"""WITH {_model(weather_features=True)}
+SELECT item, class, prediction, CAST(count(*) AS BIGINT) AS facts,
+       count(*) / sum(count(*)) OVER (PARTITION BY item, class) AS share
+FROM predicted GROUP BY item, class, prediction"""
+INDICATOR_GOODS_STABILITY_SQL = f"""WITH {_model(seeds=range(1, 11), weather_features=True)},
+ranked AS (
+  SELECT item, seed, CAST(row_number() OVER (PARTITION BY seed ORDER BY accuracy DESC, item) AS INTEGER) AS rank
+  FROM accuracy WHERE accuracy > {defaults.CHANCE_ACCURACY}
+)
+SELECT a.item, a.seed, r.rank, a.accuracy
+FROM accuracy a LEFT JOIN ranked r ON r.item = a.item AND r.seed = a.seed
+WHERE a.item IN (SELECT item FROM ranked)"""
+RAINFALL_SENSITIVITY_SQL = f"""WITH {_facts(known_only=True)},
+reported AS (
+  SELECT country, year, item, change FROM livestock_enriched e
+  WHERE production IS NOT NULL AND EXISTS (
+    SELECT 1 FROM livestock b WHERE b.country = e.country AND b.item = e.item AND b.year = e.year - 1 AND b.production IS NOT NULL)
+  UNION ALL
+  SELECT country, year, item, change FROM crops_enriched e
+  WHERE production IS NOT NULL AND EXISTS (
+    SELECT 1 FROM crops b WHERE b.country = e.country AND b.item = e.item AND b.year = e.year - 1 AND b.production IS NOT NULL)
+),
+told AS (
+  SELECT DISTINCT r.*, w.zscore, g.class, round(w.zscore, 6) < -1 OR round(w.zscore, 6) >= 1 AS abnormal
+  FROM reported r
+  JOIN weather_enriched w ON w.country = r.country AND w.year = r.year
+  JOIN income_classes g ON g.country = r.country AND g.year = r.year
+  WHERE w.zscore IS NOT NULL
+),
+counted AS (
+  SELECT item, class,
+         count(*) FILTER (NOT abnormal) AS normal_facts, count(*) FILTER (NOT abnormal AND change = 0) AS normal_falls,
+         count(*) FILTER (abnormal) AS abnormal_facts, count(*) FILTER (abnormal AND change = 0) AS abnormal_falls
+  FROM told GROUP BY item, class
+)
+SELECT *, abnormal_falls / NULLIF(abnormal_facts, 0) - normal_falls / NULLIF(normal_facts, 0) AS extra_risk
+FROM counted"""
 STUDY_ENTRY_SQL = f"""WITH {_model(min_countries=defaults.SMALL_MIN_COUNTRIES, min_facts=defaults.SMALL_MIN_FACTS)}
 SELECT * FROM results"""
 
@@ -585,4 +627,7 @@ def statements() -> dict[str, str]:
         "rescale_range": RESCALE_RANGE_SQL,
         "results_report": RESULTS_REPORT_SQL,
         "split_stability": SPLIT_STABILITY_SQL,
+        "class_confusion": CLASS_CONFUSION_SQL,
+        "indicator_goods_stability": INDICATOR_GOODS_STABILITY_SQL,
+        "rainfall_sensitivity": RAINFALL_SENSITIVITY_SQL,
     }

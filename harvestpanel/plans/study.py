@@ -12,10 +12,11 @@ the panels are not recomputed for each count, fit and prediction.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,7 @@ from harvestpanel import defaults
 from harvestpanel.operators import facts as Fx
 from harvestpanel.operators import naive_bayes as NB
 from harvestpanel.operators import weather as W
+from harvestpanel.operators.ranking import with_position
 from harvestpanel.plans import production as P
 from harvestpanel.sources import inputs
 from harvestpanel.sources.csv import read_csv, write_csv
@@ -37,6 +39,34 @@ from harvestpanel.sources.storage import TableStore, cut_lineage, new_run_folder
 RESULT_COLUMNS = ["item", "accuracy", "transactions", "countries"]
 PREDICTION_COLUMNS = ["country", "year", "item", "change", "zscore", "class", "prediction"]
 
+RAINFALL_SENSITIVITY_QUERY = """
+WITH production AS (
+  SELECT *, 'crops' AS source FROM crops UNION ALL SELECT *, 'livestock' FROM livestock
+), reported AS (
+  SELECT country, year, item, change
+  FROM (
+    SELECT *, lag(production) OVER series AS before, lag(year) OVER series AS year_before
+    FROM production WINDOW series AS (PARTITION BY source, country, item ORDER BY year)
+  )
+  WHERE production IS NOT NULL AND before IS NOT NULL AND year_before = year - 1
+), facts AS (
+  SELECT DISTINCT country, year, item, change, zscore, class
+  FROM reported
+  JOIN (SELECT country, year, zscore FROM global_weather WHERE zscore IS NOT NULL) USING (country, year)
+  JOIN gdp USING (country, year)
+), counts AS (
+  SELECT item, class,
+         count_if(NOT abnormal) AS normal_facts,
+         count_if(NOT abnormal AND change = 0) AS normal_falls,
+         count_if(abnormal) AS abnormal_facts,
+         count_if(abnormal AND change = 0) AS abnormal_falls
+  FROM (SELECT *, round(zscore, 6) < -1 OR round(zscore, 6) >= 1 AS abnormal FROM facts)
+  GROUP BY item, class
+)
+SELECT *, try_divide(abnormal_falls, abnormal_facts) - try_divide(normal_falls, normal_facts) AS extra_risk
+FROM counts
+"""
+
 
 class Study:
     """Panels, facts and models of one study run over one input folder."""
@@ -113,11 +143,9 @@ class Study:
     def facts(self) -> DataFrame:
         """The fact table, stored and read back; the panels are written first."""
         self.build_panels()
-        weather = self.weather_enriched()
-        classes = self.income_classes
-        crop_facts = Fx.join_facts(self.crops_enriched(), weather, classes)
-        livestock_facts = Fx.join_facts(self.livestock_enriched(), weather, classes)
-        return self.store.replace("facts", Fx.union_facts(livestock_facts, crop_facts))
+        production = self.livestock_enriched().unionByName(self.crops_enriched())
+        facts = Fx.join_facts(production, self.weather_enriched(), self.income_classes)
+        return self.store.replace("facts", facts)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -341,26 +369,90 @@ def indicator_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def split_stability(spark: SparkSession, data_dir: str, seeds=range(1, 11)) -> DataFrame:
-    """Spread of the coded model's accuracy over several split seeds.
+def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test facts per item, income class and predicted class of the documented model.
 
-    All seeds run in one plan: facts are repeated once per seed (a fixed,
-    small multiple) and models are keyed by (seed, item).
+    ``share`` is relative to all test facts of that item and class, so it
+    tells which classes an item's model recognizes and what it takes the
+    others for.
     """
-    study = Study(spark, data_dir, "split_stability")
-    facts = study.eligible_facts()
-    seeded = facts.withColumn("seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
-    rows = NB.with_split(seeded, seed=F.col("seed")).withColumn(
-        "features", NB.change_features(F.col("change"))
+    counts = nb_predict_weather(spark, data_dir).groupBy("item", "class", "prediction").agg(
+        F.count(F.lit(1)).alias("facts")
     )
-    keys = ["seed", "item"]
-    train = rows.where("is_train").select(*keys, F.col("class").alias("label"), "features")
-    model = cut_lineage(NB.fit(train, 1, by=keys))
-    scored = NB.predict(rows.where(~F.col("is_train")), model, by=keys)
-    items = study.eligible().select(
-        "item", F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed")
+    of_class = F.sum("facts").over(Window.partitionBy("item", "class"))
+    return counts.withColumn("share", F.col("facts") / of_class)
+
+
+def seed_accuracies(study: Study, seeds: Sequence[int], with_weather: bool = False) -> DataFrame:
+    """Test rows, correct predictions and accuracy per split seed and eligible item.
+
+    A model cannot tell facts with equal item, class and features apart. One
+    pass over the facts counts them, with one count of training facts per
+    seed; fitting and scoring work on those few counts.
+    """
+    change, dims = F.col("change"), 6 if with_weather else 1
+    features = NB.weather_features(change, F.col("zscore")) if with_weather else NB.change_features(change)
+    facts = study.eligible_facts().withColumn("features", features)
+    for s in seeds:
+        facts = NB.with_split(facts, seed=s, out=f"train_{s}")
+    counts = facts.groupBy("item", "class", "features").agg(
+        F.count(F.lit(1)).alias("facts"), *[F.count_if(F.col(f"train_{s}")).alias(f"train_{s}") for s in seeds]
     )
-    acc = NB.accuracy(scored, items, model, by=keys)
+    by_seed = [
+        F.struct(
+            F.lit(s).alias("seed"),
+            F.col(f"train_{s}").alias("train"),
+            (F.col("facts") - F.col(f"train_{s}")).alias("test"),
+        )
+        for s in seeds
+    ]
+    rows = counts.select("item", "class", "features", F.inline(F.array(*by_seed)))
+    rows, keys = cut_lineage(rows), ["seed", "item"]
+    train = rows.where("train > 0").withColumnRenamed("class", "label")
+    model = cut_lineage(NB.fit(train, dims, by=keys, weight="train"))
+    scored = NB.predict(rows.where("test > 0"), model, by=keys)
+    items = study.eligible().select("item", F.explode(F.array(*map(F.lit, seeds))).alias("seed"))
+    return NB.accuracy(scored, items, model, by=keys, weight="test")
+
+
+def indicator_goods_stability(spark: SparkSession, data_dir: str, seeds=range(1, 11)) -> DataFrame:
+    """Rank and accuracy of each indicator good under several split seeds.
+
+    An item is ranked under a seed when its documented model beats the 20%
+    chance level there; items that never do are left out.
+    """
+    study = Study(spark, data_dir, "indicator_goods_stability")
+    acc = cut_lineage(seed_accuracies(study, seeds, with_weather=True).select("item", "seed", "accuracy"))
+    beating = acc.where(F.col("accuracy") > F.lit(defaults.CHANCE_ACCURACY))
+    ranks = cut_lineage(with_position(beating, "seed", [F.desc("accuracy"), F.asc("item")], "rank"))
+    return (
+        acc.join(ranks.select("item").distinct(), "item", "left_semi")
+        .join(ranks.select("item", "seed", "rank"), ["item", "seed"], "left")
+        .select("item", "seed", F.col("rank").cast("int").alias("rank"), "accuracy")
+    )
+
+
+def rainfall_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether abnormal rainfall makes production fall more often, per item and income class.
+
+    The study's tables become the views ``crops``, ``livestock``,
+    ``global_weather`` and ``gdp`` of the session, and the answer is a query
+    over them. Classes rest on known incomes, and a fall counts only between
+    two reported years. ``extra_risk`` is the share of falls in abnormal
+    years minus that in normal ones.
+    """
+    study = Study(spark, data_dir, "rainfall_sensitivity", known_income_only=True)
+    study.build_panels()
+    study.crops_enriched().createOrReplaceTempView("crops")
+    study.livestock_enriched().createOrReplaceTempView("livestock")
+    study.weather_enriched().createOrReplaceTempView("global_weather")
+    study.income_classes.createOrReplaceTempView("gdp")
+    return spark.sql(RAINFALL_SENSITIVITY_QUERY)
+
+
+def split_stability(spark: SparkSession, data_dir: str, seeds=range(1, 11)) -> DataFrame:
+    """Spread of the coded model's accuracy over several split seeds."""
+    acc = seed_accuracies(Study(spark, data_dir, "split_stability"), seeds)
     return acc.groupBy("item").agg(
         F.count("accuracy").alias("seeds"),
         F.avg("accuracy").alias("mean_accuracy"),
@@ -401,7 +493,8 @@ def anomaly_bin_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     hold facts of several classes; this shows, per item, how the held-out
     facts (seed-42 split) spread over the bins ``< -1``, ``[-1, 0)``,
     ``[0, 1)``, ``>= 1`` (z-score rounded to 6 places) or ``none`` for a
-    missing anomaly, and over the five classes. One grouped count.
+    missing anomaly, and over the five classes. Empty combinations are
+    listed with 0 facts.
     """
     lo, mid, hi = defaults.ZSCORE_BIN_EDGES
     z = F.round(F.col("zscore"), 6)
@@ -412,7 +505,12 @@ def anomaly_bin_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(z < hi, F.lit("[0, 1)"))
         .otherwise(F.lit(">= 1"))
     )
-    test = Study(spark, data_dir, "anomaly_bin_balance").split().where(~F.col("is_train"))
-    return test.groupBy("item", bin_label.alias("zscore_bin"), "class").agg(
+    study = Study(spark, data_dir, "anomaly_bin_balance")
+    counts = study.split().where(~F.col("is_train")).groupBy("item", bin_label.alias("zscore_bin"), "class").agg(
         F.count(F.lit(1)).alias("test_facts")
     )
+    bins = F.array(*map(F.lit, ["< -1", "[-1, 0)", "[0, 1)", ">= 1", "none"]))
+    every = study.eligible().select("item", F.explode(bins).alias("zscore_bin")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(defaults.INCOME_CLASSES))).alias("class")
+    )
+    return every.join(counts, ["item", "zscore_bin", "class"], "left").fillna(0, ["test_facts"])
