@@ -7,7 +7,7 @@ under the session's shared folder and return what was written, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestpanel import defaults
@@ -326,3 +326,41 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("reported_years").cast("long").alias("reported_years"),
         missing.cast("long").alias("missing_years"),
     )
+
+
+def territory_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries and years in which most production series break, a sign of changed territory.
+
+    A series breaks in a year when it begins there, has just ended, or
+    shifts: all of the five years from then on are more than 1.5 times all of
+    the five before, or the other way round. Series with a value in the year
+    or the one before are counted. ``listed`` marks countries that the study
+    already leaves out.
+    """
+    crops = crops_panel_frame(spark, data_dir).withColumn("tbl", F.lit("crops"))
+    livestock = livestock_panel_frame(spark, data_dir).withColumn("tbl", F.lit("livestock"))
+    value, year = F.col("value"), F.col("year")
+    panel = crops.unionByName(livestock).withColumn("value", F.when(~F.isnan("production"), F.col("production")))
+    series = Window.partitionBy("tbl", "country", "item")
+    by_year = series.orderBy("year")
+    before, after = by_year.rangeBetween(-5, -1), by_year.rangeBetween(0, 4)
+    reported = F.when(value.isNotNull(), year)
+    full = (F.count(value).over(before) == 5) & (F.count(value).over(after) == 5)
+    rise = F.min(value).over(after) > 1.5 * F.max(value).over(before)
+    drop = F.min(value).over(before) > 1.5 * F.max(value).over(after)
+    marked = panel.select(
+        "country",
+        "year",
+        F.count(value).over(by_year.rangeBetween(-1, 0)).alias("recent"),
+        (F.min(reported).over(series) == year).alias("begins"),
+        (F.max(reported).over(series) == year - 1).alias("ends"),
+        (full & (rise | drop)).alias("shifts"),
+    )
+    counts = marked.where((F.col("recent") > 0) & (year > defaults.PRODUCTION_YEARS[0])).groupBy("country", "year").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_if("begins").alias("began"),
+        F.count_if("ends").alias("ended"),
+        F.count_if("shifts").alias("shifted"),
+    )
+    listed = F.coalesce(F.col("country").isin(*defaults.TERRITORY_CHANGED), F.lit(False))
+    return counts.where("2 * (began + ended + shifted) > series").withColumn("listed", listed)

@@ -320,6 +320,30 @@ SELECT tbl, country, item,
                      - min(CASE WHEN production IS NOT NULL THEN year END) + 1 - count(production), 0) AS BIGINT) AS missing_years
 FROM series GROUP BY tbl, country, item"""
 
+TERRITORY_BREAKS_SQL = f"""WITH {_production_panel('crops', 'crops_wide')},
+{_production_panel('livestock', 'livestock_wide')},
+known AS (
+  SELECT 'crops' AS tbl, * FROM crops WHERE production IS NOT NULL AND NOT isnan(production)
+  UNION ALL SELECT 'livestock', * FROM livestock WHERE production IS NOT NULL AND NOT isnan(production)
+),
+series AS (
+  SELECT tbl, country, item, min(year) AS first_year, max(year) AS last_year, map(list(year), list(production)) AS v
+  FROM known GROUP BY tbl, country, item
+),
+told AS (
+  SELECT s.*, y.year,
+         list_filter([v[y.year + k] for k in range(-5, 0)], lambda x: x IS NOT NULL) AS old,
+         list_filter([v[y.year + k] for k in range(0, 5)], lambda x: x IS NOT NULL) AS new
+  FROM series s, (SELECT CAST(unnest(range({_P_YEARS[0] + 1}, {_P_YEARS[-1] + 1})) AS INTEGER) AS year) y
+  WHERE v[y.year] IS NOT NULL OR v[y.year - 1] IS NOT NULL
+)
+SELECT country, year, count(*) AS series,
+       count(*) FILTER (year = first_year) AS began, count(*) FILTER (year - 1 = last_year) AS ended,
+       count(*) FILTER (len(old) = 5 AND len(new) = 5 AND (
+         list_min(new) > 1.5 * list_max(old) OR list_min(old) > 1.5 * list_max(new))) AS shifted,
+       COALESCE(country IN ({_EXCLUDED}), false) AS listed
+FROM told GROUP BY country, year HAVING 2 * (began + ended + shifted) > series"""
+
 # Names and audits ------------------------------------------------------------
 
 _SPELLINGS = """
@@ -570,6 +594,7 @@ def statements() -> dict[str, str]:
         "production_insert_or_ignore": CROPS_PANEL_SQL,
         "change_flag": CHANGE_FLAG_SQL,
         "series_gaps": SERIES_GAPS_SQL,
+        "territory_breaks": TERRITORY_BREAKS_SQL,
         "production_stats": PRODUCTION_STATS_SQL,
         "production_zscore": PRODUCTION_ZSCORE_SQL,
         "exclude_countries": EXCLUDE_COUNTRIES_SQL,

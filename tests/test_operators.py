@@ -265,3 +265,17 @@ def test_ranking_without_limit_numbers_every_row(spark):
     )
     by_rank = {r.rank: r.item for r in got}
     assert [by_rank[i + 1] for i in range(257)] == [r.item for r in want]
+
+
+def test_an_item_of_two_sources_gives_equal_facts_once(spark):
+    from harvestpanel.operators.facts import join_facts
+
+    # Made-up rows: goats appear in both sources, with the same flag in 1990 only.
+    production = spark.createDataFrame(
+        [("Norland", 1990, "Goats", 1), ("Norland", 1990, "Goats", 1), ("Norland", 1991, "Goats", 1), ("Norland", 1991, "Goats", 0)],
+        "country string, year int, item string, change int",
+    )
+    weather = spark.createDataFrame([("Norland", 1990, 0.1), ("Norland", 1991, None)], "country string, year int, zscore double")
+    classes = spark.createDataFrame([("Norland", 1990, 2), ("Norland", 1991, 3)], "country string, year int, class int")
+    got = sorted((r.year, r.change, r.zscore, r["class"]) for r in join_facts(production, weather, classes).collect())
+    assert got == [(1990, 1, 0.1, 2), (1991, 0, None, 3), (1991, 1, None, 3)]
