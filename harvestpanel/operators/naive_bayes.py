@@ -17,6 +17,7 @@ size-checked broadcast, so items with very many rows are not a hot key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -169,6 +170,39 @@ def predict(
     return joined.withColumn(out, (-best["neg"]).cast("int")).drop("__classes")
 
 
+def predict_together(
+    rows: DataFrame, model: DataFrame, items: DataFrame, by: Sequence[str], dims: int, classes: int
+) -> DataFrame:
+    """One class for all rows of each ``by`` together: ``by, facts, prediction``.
+
+    A class scores the sum of feature times ``log_theta`` over the rows, each
+    with the model of its item, and no class is favoured beforehand. A class
+    that an item was not trained on counts as one without features. Rows of
+    other items than ``items`` don't count; without any others the prediction
+    is NULL.
+    """
+    thetas = model.groupBy("item").agg(
+        F.map_from_entries(F.collect_list(F.struct("class", "log_theta"))).alias("__thetas")
+    )
+    known = items.select("item", F.lit(True).alias("__counts")).join(thetas, "item", "left")
+    even = F.array_repeat(F.lit(-math.log(dims)), dims)
+
+    def score(c: int) -> Column:
+        theta = F.coalesce(F.try_element_at("__thetas", F.lit(c)), even)
+        terms = F.zip_with("features", theta, lambda x, t: x * t)
+        return F.when(F.col("__counts"), F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v))
+
+    totals = rows.join(known, "item", "left").groupBy(*by).agg(
+        F.count("__counts").alias("facts"),
+        *[F.sum(score(c)).alias(f"__score{c}") for c in range(1, classes + 1)],
+    )
+    ranked = [
+        F.struct(F.round(f"__score{c}", 9).alias("score"), F.lit(-c).alias("neg")) for c in range(1, classes + 1)
+    ]
+    best = F.when(F.col("facts") > 0, -F.array_max(F.array(*ranked))["neg"])
+    return totals.select(*by, "facts", best.cast("int").alias("prediction"))
+
+
 def accuracy(
     scored: DataFrame,
     items: DataFrame,

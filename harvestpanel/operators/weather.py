@@ -210,8 +210,13 @@ def panel_from_location_sums(sums: DataFrame, area_codes: DataFrame) -> DataFram
 
 def weather_panel(pages: DataFrame, area_codes: DataFrame) -> DataFrame:
     """Stored pages to the yearly weather panel per country."""
-    readings = latest_readings(filter_readings(flatten_pages(pages)))
-    return panel_from_location_sums(location_year_sums(readings), area_codes)
+    return panel_from_readings(flatten_pages(pages), area_codes)
+
+
+def panel_from_readings(readings: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Readings, re-fetched ones included, to the yearly weather panel per country."""
+    latest = latest_readings(filter_readings(readings))
+    return panel_from_location_sums(location_year_sums(latest), area_codes)
 
 
 def measure_counts(readings_with_country: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestpanel import defaults
-from harvestpanel.operators import reshape
+from harvestpanel.operators import names, reshape
 from harvestpanel.operators.facts import enrich_production, income_classes as classes_of
 from harvestpanel.operators.ranking import approx_cuts
 from harvestpanel.operators.series import with_change, with_group_stats, with_zscore
@@ -181,6 +181,14 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference names that an unmatched spelling may stand for, to review and add as aliases."""
+    unmatched = unmatched_names(spark, data_dir).select("source", "spelling", "rows").distinct()
+    return names.suggest(unmatched, inputs.area_codes(spark, data_dir)).select(
+        "source", "spelling", "suggestion", "rows"
+    )
+
+
 # Audits --------------------------------------------------------------------
 
 

@@ -267,6 +267,40 @@ def _model(known_only: bool = False, **kw) -> str:
     return f"{_facts(known_only)},{_model_ctes(**kw)}"
 
 
+def _together(known: str, asked: str) -> str:
+    """``predicted``: one class per country and year of ``asked``, from the facts in ``known``."""
+    z = "round(zscore, 6)"
+    features = (
+        f"unnest([change + 1, CASE WHEN {z} < -1 THEN 3 WHEN {z} < 0 THEN 4 WHEN {z} < 1 THEN 5 WHEN {z} >= 1 THEN 6 END])"
+    )
+    return f"""
+eligible AS (SELECT item FROM catalog_coverage WHERE {_gate(defaults.MIN_COUNTRIES, defaults.MIN_FACTS)}),
+told AS (SELECT item, class, {features} AS feature FROM ({known})),
+thetas AS (
+  SELECT e.item, c.class, f.feature,
+         ln(count(t.item) + 1) - ln(sum(count(t.item)) OVER (PARTITION BY e.item, c.class) + 6) AS theta
+  FROM eligible e CROSS JOIN range(1, 6) c(class) CROSS JOIN range(1, 7) f(feature)
+  LEFT JOIN told t ON t.item = e.item AND t.class = c.class AND t.feature = f.feature
+  GROUP BY e.item, c.class, f.feature
+),
+asked AS (SELECT DISTINCT country, year, item, change, zscore FROM ({asked})),
+scores AS (
+  SELECT country, year, class, round(sum(theta), 9) AS score
+  FROM (SELECT country, year, item, {features} AS feature FROM asked) JOIN thetas USING (item, feature)
+  GROUP BY country, year, class
+),
+best AS (
+  SELECT country, year, class FROM scores
+  QUALIFY row_number() OVER (PARTITION BY country, year ORDER BY score DESC, class) = 1
+),
+predicted AS (
+  SELECT a.country, a.year, count(e.item) AS facts, CAST(max(b.class) AS INTEGER) AS prediction
+  FROM asked a LEFT JOIN eligible e ON e.item = a.item
+  LEFT JOIN best b ON b.country = a.country AND b.year = a.year
+  GROUP BY a.country, a.year
+)"""
+
+
 # Panels --------------------------------------------------------------------
 
 CROPS_PANEL_SQL = f"WITH {_production_panel('crops', 'crops_wide')} SELECT * FROM crops"
@@ -541,6 +575,30 @@ ITEM_ACCURACY_WEATHER_SQL = f"""WITH {_facts()},{_model_ctes("w_", weather_featu
 SELECT d.item, d.accuracy, c.accuracy AS majority_accuracy, d.transactions, d.countries
 FROM w_results d JOIN c_accuracy c ON c.item = d.item"""
 
+_UNKNOWN = """SELECT p.country, p.year, p.item, p.change, w.zscore
+  FROM (SELECT country, year, item, change FROM crops_enriched
+        UNION ALL SELECT country, year, item, change FROM livestock_enriched) p
+  JOIN weather_enriched w ON w.country = p.country AND w.year = p.year
+  WHERE NOT EXISTS (SELECT 1 FROM income_classes g WHERE g.country = p.country AND g.year = p.year)"""
+INCOME_CLASS_FORECAST_SQL = f"""WITH {_facts(known_only=True)},{_together("SELECT * FROM facts", _UNKNOWN)}
+SELECT * FROM predicted"""
+_TRAINING_COUNTRY = f"('0x' || substr(md5('{defaults.SPLIT_SEED}|' || country), 1, 8))::BIGINT % 10000 < 7000"
+UNSEEN_COUNTRY_ACCURACY_SQL = f"""WITH {_facts(known_only=True)},{_together(
+    f"SELECT * FROM facts WHERE {_TRAINING_COUNTRY}", f"SELECT * FROM facts WHERE NOT ({_TRAINING_COUNTRY})"
+)},
+cases AS (SELECT DISTINCT country, year, class FROM facts WHERE NOT ({_TRAINING_COUNTRY}))
+SELECT CAST(class AS INTEGER) AS class, count(*) AS cases,
+       count(*) FILTER (prediction = class) AS correct,
+       count(*) FILTER (abs(prediction - class) = 1) AS near,
+       count(*) FILTER (prediction = class) / count(*) AS accuracy
+FROM cases JOIN predicted USING (country, year) GROUP BY class"""
+_EARLIER_PAGES = "(SELECT * FROM reading_pages WHERE fetched_at < TIMESTAMPTZ '2017-11-30 00:00:00+00') reading_pages"
+STUDY_REFRESH_SQL = f"""WITH before AS ({ITEM_ACCURACY_WEATHER_SQL.replace("FROM reading_pages", f"FROM {_EARLIER_PAGES}")}),
+after AS ({ITEM_ACCURACY_WEATHER_SQL})
+SELECT item, b.accuracy AS accuracy_before, a.accuracy AS accuracy_after,
+       b.transactions AS transactions_before, a.transactions AS transactions_after
+FROM before b FULL JOIN after a USING (item)"""
+
 INDICATOR_GOODS_SQL = f"""WITH w AS ({ITEM_ACCURACY_WEATHER_SQL})
 SELECT CAST(row_number() OVER (ORDER BY accuracy DESC, item ASC) AS INTEGER) AS rank,
        item, accuracy, majority_accuracy, transactions, countries
@@ -655,4 +713,7 @@ def statements() -> dict[str, str]:
         "class_confusion": CLASS_CONFUSION_SQL,
         "indicator_goods_stability": INDICATOR_GOODS_STABILITY_SQL,
         "rainfall_sensitivity": RAINFALL_SENSITIVITY_SQL,
+        "income_class_forecast": INCOME_CLASS_FORECAST_SQL,
+        "unseen_country_accuracy": UNSEEN_COUNTRY_ACCURACY_SQL,
+        "study_refresh": STUDY_REFRESH_SQL,
     }

@@ -30,6 +30,7 @@ from harvestpanel.sources import inputs
 from harvestpanel.sources.csv import read_csv, write_csv
 from harvestpanel.sources.schemas import (
     INCOME_PANEL_SCHEMA,
+    LOADED_PAGES_SCHEMA,
     PRODUCTION_PANEL_SCHEMA,
     RESULTS_SCHEMA,
     WEATHER_PANEL_SCHEMA,
@@ -78,12 +79,13 @@ class Study:
         job: str = "study",
         known_income_only: bool = False,
         excluded=defaults.TERRITORY_CHANGED,
+        root: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.known_income_only = known_income_only
         self.excluded = excluded
-        self.folder = new_run_folder(spark, job)
+        self.folder = root or new_run_folder(spark, job)
         self.store = TableStore(spark, self.folder)
 
     # Stored panels -------------------------------------------------------
@@ -204,6 +206,46 @@ class Study:
         return {"model": model, "scored": scored, "accuracy": acc, "results": results}
 
 
+class GrowingStudy(Study):
+    """A study in the store ``root`` that later runs continue with newly fetched pages.
+
+    The store keeps every page's readings in ``pages``, one part per load, so
+    only pages that no part holds are parsed. Panels, facts and results are
+    replaced. Results are numbered by the loads they rest on: a run that
+    stopped between loading pages and storing results is made up for by the
+    next one, and a run without new pages changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str):
+        super().__init__(spark, data_dir, root=root)
+
+    def load(self, pages: DataFrame) -> int:
+        """Store the readings of pages not loaded before; return the number of loads so far."""
+        loads = len(self.store.applied_batches("pages"))
+        page = ["page_id", "location_code", "fetched_at", "body_hash"]
+        known = self.store.read_batches("pages", LOADED_PAGES_SCHEMA).select(*[F.col(c).alias(f"known_{c}") for c in page])
+        hashed = pages.select("page_id", "location_code", "fetched_at", "body", F.xxhash64("body").alias("body_hash"))
+        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in page]
+        new = hashed.join(known, same, "left_anti")
+        if not new.isEmpty():
+            parsed = W.parsed_pages(new).select(*LOADED_PAGES_SCHEMA.names)
+            loads += self.store.append_batch("pages", loads + 1, parsed)
+        return loads
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        readings = self.store.read_batches("pages", LOADED_PAGES_SCHEMA).where(F.col("position").isNotNull())
+        panel = W.panel_from_readings(readings, inputs.area_codes(self.spark, self.data_dir))
+        return self.store.replace("weather", panel, WEATHER_PANEL_SCHEMA)
+
+    def refresh(self, pages: DataFrame) -> DataFrame:
+        """Results of the documented model for all pages loaded so far, ``pages`` included."""
+        loads = self.load(pages)
+        if loads not in self.store.applied_batches("results"):
+            self.store.append_batch("results", loads, self.evaluate(with_weather=True)["results"])
+        return self.store.read_batch("results", loads, RESULTS_SCHEMA)
+
+
 # Jobs ----------------------------------------------------------------------
 
 
@@ -369,6 +411,87 @@ def indicator_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _predict_country_years(study: Study, train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Income class of each country and year in ``rows`` by the models of all eligible items."""
+    change, zscore = F.col("change"), F.col("zscore")
+    features, dims = NB.weather_features(change, zscore), 6
+    model = cut_lineage(NB.fit(NB.labeled_examples(train, features), dims))
+    distinct = rows.select("country", "year", "item", "change", "zscore").distinct()
+    return NB.predict_together(
+        distinct.withColumn("features", features),
+        model,
+        study.eligible(),
+        ["country", "year"],
+        dims,
+        defaults.INCOME_CLASSES,
+    )
+
+
+def income_class_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income class of every country and year whose income is unknown.
+
+    All products speak together: the production changes and the rainfall
+    anomaly of the year are scored by the documented models of all eligible
+    items, fitted on every fact with a known income. ``facts`` tells how many
+    changes a prediction rests on.
+    """
+    study = Study(spark, data_dir, "income_class_forecast", known_income_only=True)
+    train = study.eligible_facts()
+    production = study.crops_enriched().unionByName(study.livestock_enriched())
+    weather = study.weather_enriched().select("country", "year", "zscore")
+    unknown = (
+        production.select("country", "year", "item", "change")
+        .join(weather, ["country", "year"])
+        .join(study.income_classes.select("country", "year"), ["country", "year"], "left_anti")
+    )
+    return _predict_country_years(study, train, unknown)
+
+
+def unseen_country_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the models of all items place countries they were not trained on.
+
+    About 70% of the countries, chosen by a stable hash, train the models; the
+    years of the others are predicted as in ``income_class_forecast``.
+    ``near`` counts predictions that are off by one class.
+    """
+    study = Study(spark, data_dir, "unseen_country_accuracy", known_income_only=True)
+    train = NB.with_split(study.eligible_facts(), keys=["country"]).where("is_train")
+    unseen = NB.with_split(study.facts, keys=["country"]).where("NOT is_train")
+    predicted = _predict_country_years(study, train, unseen)
+    cases = unseen.select("country", "year", "class").distinct().join(predicted, ["country", "year"])
+    off = F.abs(F.col("prediction") - F.col("class"))
+    return (
+        cases.groupBy("class")
+        .agg(
+            F.count(F.lit(1)).alias("cases"),
+            F.count_if(off == 0).alias("correct"),
+            F.count_if(off == 1).alias("near"),
+        )
+        .withColumn("accuracy", F.col("correct") / F.col("cases"))
+    )
+
+
+def study_refresh(spark: SparkSession, data_dir: str, since: str = "2017-11-30T00:00:00Z") -> DataFrame:
+    """How the pages fetched from ``since`` on move the result of each item.
+
+    A stored study is built from the earlier pages and then brought up to
+    date; both runs share one store. An item that is eligible after only one
+    of them has NULL for the other.
+    """
+    root = new_run_folder(spark, "study_refresh")
+    pages = inputs.reading_pages(spark, data_dir)
+    earlier = pages.where(F.col("fetched_at") < F.lit(since).cast("timestamp"))
+    before = GrowingStudy(spark, data_dir, root).refresh(earlier)
+    after = GrowingStudy(spark, data_dir, root).refresh(pages)
+    sides = [
+        df.select("item", F.col("accuracy").alias(f"accuracy_{run}"), F.col("transactions").alias(f"transactions_{run}"))
+        for run, df in (("before", before), ("after", after))
+    ]
+    return sides[0].join(sides[1], "item", "full").select(
+        "item", "accuracy_before", "accuracy_after", "transactions_before", "transactions_after"
+    )
+
+
 def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test facts per item, income class and predicted class of the documented model.
 

@@ -157,6 +157,13 @@ READINGS_SCHEMA = T.StructType(
     ]
 )
 
+# Pages already loaded by a study that grows: one row per reading, or one
+# without a position for a page that has none. ``body_hash`` tells pages apart
+# that share their other keys.
+LOADED_PAGES_SCHEMA = T.StructType(
+    READINGS_SCHEMA.fields + [T.StructField("body_hash", T.LongType()), T.StructField("position", T.IntegerType())]
+)
+
 # Pages without a complete body, as the daily load sets them aside.
 QUARANTINE_SCHEMA = T.StructType(
     [

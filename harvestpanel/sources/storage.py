@@ -194,6 +194,10 @@ class TableStore:
         )
         return True
 
+    def read_batch(self, name: str, batch: int, schema) -> DataFrame:
+        """One committed part of a batched table."""
+        return self.spark.read.schema(schema).parquet(self._committed_parts(name)[batch])
+
     def read_batches(self, name: str, schema) -> DataFrame:
         """All committed parts of a batched table (empty if none)."""
         paths = [p for _, p in sorted(self._committed_parts(name).items())]
