@@ -28,11 +28,13 @@ from harvestpanel.llm import text as T
 from harvestpanel.llm.language import held_out
 from harvestpanel.sources.storage import cut_lineage
 
-CLASSES = 32  # the most frequent endings, one class for all others, one for the end of a text
+CLASSES = 64  # the most frequent endings, one class for all others, one for the end of a text
 ROWS = 4096  # hashed rows of each of the three feature tables
 FREQUENT_WORDS = 200_000
 _AT_ONCE = 8192
 _STEP = 0.2
+#: Smallest type for the rows of all three tables; 16 bits are sorted by radix.
+_ROW = np.min_scalar_type(3 * ROWS - 1)
 
 #: Hash and ending of the token that ends each text.
 _END, _END_ENDING = 1, -1
@@ -104,7 +106,10 @@ def _features(model: Model, t: Tokens, classes: np.ndarray) -> np.ndarray:
 
 
 def _softmax(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[:, 0]] + weights[rows[:, 1]] + weights[rows[:, 2]] + prior
+    logits = weights.take(rows[:, 0], 0)
+    logits += weights.take(rows[:, 1], 0)
+    logits += weights.take(rows[:, 2], 0)
+    logits += prior
     logits -= logits.max(1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(1, keepdims=True)
@@ -155,11 +160,13 @@ def _descend(model: Model):
                 slope = _softmax(weights, prior, now)
                 slope[np.arange(len(now)), truth] -= 1
                 for k in range(3):
-                    order = np.argsort(now[:, k], kind="stable")
+                    order = np.argsort(now[:, k].astype(_ROW), kind="stable")
                     row, first = np.unique(now[order, k], return_index=True)
-                    step = np.add.reduceat(slope[order], first, axis=0)
-                    squares[row] += step * step
-                    weights[row] -= _STEP * step / np.sqrt(squares[row])
+                    # Two classes to a complex number: the same sums in half the additions.
+                    step = np.add.reduceat(slope.take(order, 0).view(np.complex64), first, axis=0).view(np.float32)
+                    squared = squares.take(row, 0) + step * step
+                    squares[row] = squared
+                    weights[row] = weights.take(row, 0) - _STEP * step / np.sqrt(squared)
                     used[row] += np.diff(np.append(first, len(now)))
         for row in range(0, 3 * ROWS, ROWS // 4):
             part = slice(row, row + ROWS // 4)

@@ -155,6 +155,13 @@ def test_quality_tells_noise_from_prose(spark):
     assert quality.score_quality(frame, quality.train(frame.limit(0))).where("score between 0 and 1").count() == len(rows_) + 2
 
 
+def test_frequent_endings_have_their_own_class(spark):
+    words = [f"w{a}{b}{c}" for a in "abcd" for b in "efg" for c in "hijkl"]
+    texts = spark.createDataFrame([(" ".join(words),)] * 3, "text string")
+    model = lm.train(texts, lm.count_words(texts))
+    assert set(lm.word_hashes(pa.array(words))[1]) <= set(model.endings)
+
+
 def test_base_score_counts_words(docs):
     got = lm.score_texts(docs, docs, frequent_words=5).collect()
     texts = [(t or "").lower().split() + [None] for _, t, *_ in rows()]
