@@ -77,16 +77,28 @@ def _escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen, counts / np.maximum(total + kinds, 1), spread)
 
 
+def different_texts(examples: DataFrame, label: str, most: int) -> DataFrame:
+    """``label`` and ``text`` of about ``most`` different texts of each label, or of all where there are fewer.
+
+    The choice hangs on the texts' digests. Copies count once, so a label
+    made of few, much copied texts keeps them all.
+    """
+    known = examples.where(F.col("text").isNotNull() & F.col(label).isNotNull()).select(label, "text")
+    # Copies go in a step of their own: a distinct count would bring all digests of a label to one task.
+    sizes = known.select(label, F.xxhash64("text").alias("digest")).distinct().groupBy(label).count()
+    share = sizes.select(label, (F.lit(most * 1e6) / F.col("count")).alias("share"))
+    picked = known.join(F.broadcast(share), label).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
+    return picked.select(label, "text").distinct()
+
+
 def train(examples: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
-    Of languages with more than ``training_texts`` texts, a share chosen by
-    the texts' digests is read, about that many.
+    Of languages with more than ``training_texts`` different texts, a share
+    chosen by the texts' digests is read, about that many. Copies count once.
     """
-    known = examples.where("text is not null and lang is not null").select("lang", "text")
-    share = known.groupBy("lang").agg((F.lit(training_texts * 1e6) / F.count(F.lit(1))).alias("share"))
-    picked = known.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
-    counted = picked.select("lang", "text").mapInArrow(_counted, "lang string, gram long, n long")
+    picked = different_texts(examples, "lang", training_texts)
+    counted = picked.mapInArrow(_counted, "lang string, gram long, n long")
     rows = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()  # the contexts of a bounded sample
     languages = sorted(rows["lang"].unique())
     grams, n = rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)

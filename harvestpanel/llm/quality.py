@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestpanel.llm import text as T
-from harvestpanel.llm.language import held_out
+from harvestpanel.llm.language import different_texts, held_out
 
 PIECE = 512
 DICTIONARY_BYTES = 32 << 10
@@ -51,7 +51,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 def _dictionary(texts: list[bytes]) -> bytes:
     """What the texts share; the texts themselves where they are too few to learn from."""
     cut = [t[a : a + PIECE] for t in texts for a in range(0, len(t), PIECE)]
-    cut = cut[:: -(-len(cut) // DICTIONARY_PIECES)]
+    cut = cut[:: -(-len(cut) // DICTIONARY_PIECES) or 1]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, cut).as_bytes()
     except zstandard.ZstdError:
@@ -85,19 +85,16 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train(examples: DataFrame, training_texts: int = TRAINING_TEXTS) -> QualityModel:
     """Learn from ``text`` and ``quality`` (1 good, 0 bad); rows where either is null are left out.
 
-    Of a class with more than ``training_texts`` texts, a share chosen by the
-    texts' digests is read. Every third text is kept from the dictionaries
-    and used for the curve.
+    Of a class with more than ``training_texts`` different texts, a share
+    chosen by the texts' digests is read. Every third text is kept from the
+    dictionaries and used for the curve; a class's only text serves for both.
     """
-    known = examples.where("text is not null and quality in (0, 1)").select("quality", "text")
-    share = known.groupBy("quality").agg((F.lit(training_texts * 1e6) / F.count(F.lit(1))).alias("share"))
-    picked = known.join(share, "quality").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
-    # Copies of a text are picked together, however many there are; one of them is enough.
-    rows = sorted((r.quality, r.text.encode()) for r in picked.select("quality", "text").distinct().collect())
+    picked = different_texts(examples.where("quality in (0, 1)"), "quality", training_texts)
+    rows = sorted((r.quality, r.text.encode()) for r in picked.collect())
     part = {q: [t for k, t in rows if k == q] for q in (0, 1)}
     if not part[0] or not part[1]:  # one class or none: no text says more than the share of good ones
         return QualityModel(b"", b"", 0.0, 0.0 if not rows else 5.0 if part[1] else -5.0)
-    bad, good = (_dictionary([t for i, t in enumerate(part[q]) if i % 3]) for q in (0, 1))
+    bad, good = (_dictionary([t for i, t in enumerate(part[q]) if i % 3] or part[q]) for q in (0, 1))
     test = [(q, t) for q in (0, 1) for t in part[q][::3]]
     slope, offset = _logistic(leaning([t for _, t in test], bad, good), np.array([q for q, _ in test], float))
     return QualityModel(bad, good, slope, offset)

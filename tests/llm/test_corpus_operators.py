@@ -139,6 +139,16 @@ def test_language_is_right_on_unseen_texts(spark, docs):
     assert {r.lang_pred for r in language.identify(docs, language.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_much_copied_texts_are_learned(spark):
+    draw = random.Random(6)
+    few = [sentence(draw, "bb", 40) for _ in range(5)]
+    texts = [("bb", 0, few[i % 5]) for i in range(3000)] + [("aa", 1, sentence(draw, "aa", 40)) for _ in range(60)]
+    copied = spark.createDataFrame(texts, "lang string, quality int, text string")
+    assert language.train(copied, training_texts=20).languages == ["aa", "bb"]
+    got = quality.score_quality(copied, quality.train(copied, training_texts=20)).where("quality = 0")
+    assert got.where("score > 0.5").isEmpty()
+
+
 def test_code_lengths_are_a_distribution(docs):
     model = language.train(docs)
     k = int(model.symbol.max()) + 1
@@ -155,6 +165,15 @@ def test_quality_tells_noise_from_prose(spark):
     assert quality.score_quality(frame, quality.train(frame.limit(0))).where("score between 0 and 1").count() == len(rows_) + 2
 
 
+@pytest.mark.parametrize("only", ["stro fim gré stro çen " * 9, ""])
+def test_quality_learns_from_a_single_text(spark, only):
+    draw = random.Random(8)
+    texts = [(0, only)] + [(1, sentence(draw, "aa", 40)) for _ in range(30)]
+    frame = spark.createDataFrame(texts, "quality int, text string")
+    got = quality.score_quality(frame, quality.train(frame)).collect()
+    assert all(r.score > 0.5 for r in got if r.quality) and (not only or all(r.score < 0.5 for r in got if not r.quality))
+
+
 def test_frequent_endings_have_their_own_class(spark):
     words = [f"w{a}{b}{c}" for a in "abcd" for b in "efg" for c in "hijkl"]
     texts = spark.createDataFrame([(" ".join(words),)] * 3, "text string")
