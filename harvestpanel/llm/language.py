@@ -129,6 +129,10 @@ def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     return out
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the winner's share among all languages of the model.
 
@@ -155,17 +159,20 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
 
     rows = docs.drop(*ADDED)
     fields = [f"`{n}` {t}" for n, t in rows.dtypes if keep_text or n != "text"]
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return rows.withColumn("lettered", lettered).mapInArrow(scan, ", ".join([*fields, "lang_pred string, score double"]))
+    return rows.withColumn("lettered", has_letter(F.col("text"))).mapInArrow(scan, ", ".join([*fields, "lang_pred string, score double"]))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Drop documents without a language: null and empty texts and texts without a letter.
 
-    The model learns from the documents' own ``lang``.
+    The model learns from the documents' own ``lang``. Where no document has
+    one, all texts with a letter stay.
     """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
     rest = F.struct(*docs.columns).alias("rest")
-    found = identify(docs.select(rest, "text"), train(docs))
+    found = identify(docs.select(rest, "text"), model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("rest.*")
 
 

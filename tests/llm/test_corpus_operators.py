@@ -139,6 +139,12 @@ def test_language_is_right_on_unseen_texts(spark, docs):
     assert {r.lang_pred for r in language.identify(docs, language.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_documents_without_any_label_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled)
+    assert kept.columns == docs.columns and kept.count() == language.keep_identified(docs).count() > 0
+
+
 def test_much_copied_texts_are_learned(spark):
     draw = random.Random(6)
     few = [sentence(draw, "bb", 40) for _ in range(5)]
