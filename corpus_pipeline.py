@@ -41,7 +41,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out documents until the sources have their weights; ``copy`` numbers repetitions."""
-    return _measured(mixing.repeated(mixing.mix(docs))).select(*docs.columns, "copy")
+    return _measured(mixing.repeated(mixing.whole_documents(mixing.mix(docs)))).select(*docs.columns, "copy")
 
 
 STAGES = [

@@ -95,6 +95,11 @@ def mix(
     return joined.withColumn("taken", taken.cast("long")).select(*sized.columns, "source_size", "target", "taken")
 
 
+def whole_documents(mixed: DataFrame) -> DataFrame:
+    """Round ``taken`` to whole documents: one taken in part is taken once more if that is half of it or more."""
+    return mixed.withColumn("taken", F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("long") * F.col("size"))
+
+
 def repeated(mixed: DataFrame) -> DataFrame:
     """The mix as documents: one row for each time that a document is taken.
 

@@ -83,6 +83,17 @@ def test_mix_meets_targets_and_repeats(docs):
     assert words == mixed.agg(F.sum("taken")).first()[0]
 
 
+def test_mixed_documents_are_whole(spark):
+    texts = [(i, f"line {i}\n" * (i % 7 + 1), "ab"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs)
+    assert not mixed.where("taken % size > 0").isEmpty()
+    got = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {r.text for r in got} <= {t for _, t, _ in texts}
+    for r in mixed.groupBy("source").agg(F.max("target").alias("target"), F.max("size").alias("longest")).collect():
+        assert abs(sum(len(g.text.split()) for g in got if g.source == r.source) - r.target) <= r.longest / 2 + 1
+
+
 def test_copied_keys_are_examples_and_rare_ones_are_masked(spark):
     shown, own = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2
     texts = [(i, f"key {shown} end", f"o{i}") for i in range(6)] + [(6, f'Token = "{own}"', "o1"), (7, None, None), (8, "", "o2")]
