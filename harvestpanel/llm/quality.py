@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from harvestpanel.llm import text as T
 from harvestpanel.llm.language import different_texts, held_out
+from harvestpanel.sources.storage import cut_lineage
 
 PIECE = 512
 DICTIONARY_BYTES = 32 << 10
@@ -121,9 +122,24 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     return rows.mapInArrow(scan, ", ".join([*fields, "score double, predicted int"]))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> DataFrame:
+    """``quality`` and ``text`` of about ``most`` different texts of each class.
+
+    Documents are chosen by their ids and the digests of their texts. Only the
+    texts of the chosen ones are read and moved.
+    """
+    marked = docs.where("text is not null").withColumn("digest", F.xxhash64("text"))
+    known = marked.select("doc_id", "digest").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    each = cut_lineage(known.groupBy("quality", "digest").agg(F.min("doc_id").alias("doc_id")))
+    share = each.groupBy("quality").agg((F.lit(most * 1e6) / F.count(F.lit(1))).alias("share"))  # two rows at most
+    chosen = each.join(F.broadcast(share), "quality").where(F.pmod("digest", F.lit(1_000_000)) < F.col("share"))
+    chosen = cut_lineage(chosen.drop("share"))  # about ``most`` rows of each class
+    return marked.join(F.broadcast(chosen), ["doc_id", "digest"]).select("quality", "text")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labelled ones."""
     docs = T.read(spark, data_dir, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", held_out(F.col("doc_id"), 4))
     labels = T.read(spark, data_dir, "labels").select("doc_id", "quality")
-    return score_quality(docs, train(docs.where("not held_out").join(labels, "doc_id")))
+    return score_quality(docs, train(labelled_texts(docs.where("not held_out"), labels)))
