@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,12 +134,13 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False, foreign_bits: float = np.inf) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the winner's share among all languages of the model.
 
     Null and empty texts and texts without a letter are ``und``, with score
-    0, and so is everything if the model has no language. The text is left
-    out unless ``keep_text``.
+    0, and so is everything if the model has no language, and a text that the
+    best language makes longer by more than ``foreign_bits`` than a code that
+    knows no language. The text is left out unless ``keep_text``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded: languages x contexts of two bytes
 
@@ -146,12 +148,13 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
         model = shared.value
         for batch in T.pieces(batches, max_bytes=4 << 20):
             bits = code_lengths(model, batch.column("text"))
-            lettered = batch.column("lettered").to_pylist()
+            lettered = batch.column("__lettered").to_pylist()
+            plain = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy() * np.log2(model.symbol.max() + 1.0)
             best = bits.argmin(1) if model.languages else np.zeros(len(bits), int)
             score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True, initial=np.inf) - bits, -1000)).sum(1) if model.languages else np.zeros(len(bits))
-            ok = np.array(lettered, bool) & bool(model.languages)
+            ok = np.array(lettered, bool) & bool(model.languages) & (bits.min(1, initial=np.inf) <= plain + foreign_bits)
             yield T.with_columns(
-                batch.drop_columns(["lettered"]),
+                batch.drop_columns(["__lettered"]),
                 None if keep_text else "text",
                 lang_pred=pa.array([model.languages[b] if o else UNDETERMINED for b, o in zip(best, ok)]),
                 score=pa.array(np.where(ok, score, 0.0)),
@@ -159,21 +162,25 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
 
     rows = docs.drop(*ADDED)
     fields = [f"`{n}` {t}" for n, t in rows.dtypes if keep_text or n != "text"]
-    return rows.withColumn("lettered", has_letter(F.col("text"))).mapInArrow(scan, ", ".join([*fields, "lang_pred string, score double"]))
+    return rows.withColumn("__lettered", has_letter(F.col("text"))).mapInArrow(scan, ", ".join([*fields, "lang_pred string, score double"]))
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """Drop documents without a language: null and empty texts and texts without a letter.
+def keep_identified(docs: DataFrame, foreign_bits: float = 20.0) -> DataFrame:
+    """Drop documents in no known language, and give the others a ``lang`` where they have none.
 
-    The model learns from the documents' own ``lang``. Where no document has
-    one, all texts with a letter stay.
+    Null and empty texts and texts without a letter go, and so do texts that
+    are a million times likelier (20 bits) as random bytes than in any language. The
+    model learns from the documents' own ``lang``. Where no document has one,
+    all texts with a letter stay.
     """
     model = train(docs)
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
-    rest = F.struct(*docs.columns).alias("rest")
-    found = identify(docs.select(rest, "text"), model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("rest.*")
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    found = identify(docs.select(rest, "text"), model, keep_text=True, foreign_bits=foreign_bits)
+    told = {"text": F.col("text"), "lang": F.coalesce("rest.lang", "lang_pred").alias("lang")}
+    kept = found.where(F.col("lang_pred") != UNDETERMINED)
+    return kept.select(*[told.get(c, F.col("rest")[c].alias(c)) for c in docs.columns])
 
 
 def held_out(doc_id: Column, folds: int) -> Column:

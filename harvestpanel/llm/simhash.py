@@ -191,8 +191,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     """
     marked = cut_lineage(with_fingerprint(docs.drop("group"), shingle))
     roots = components(near_fingerprints(marked.select("fingerprint").distinct(), max_bits))
-    joined = marked.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return joined.withColumn("group", F.coalesce("root", "fingerprint")).drop("root")
+    named = marked.join(roots.select(F.col("node").alias("fingerprint"), F.col("root").alias("__root")), "fingerprint", "left")
+    return named.withColumn("group", F.coalesce("__root", "fingerprint")).drop("__root")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -201,14 +201,19 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Da
     Documents that are like no other stay as they are. Of several rows with
     that id one is kept; a null id comes first only where all are null.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle, max_bits)
-    several = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least")).where("n > 1")
-    members = groups.select("fingerprint", "group").distinct().join(several.drop("n"), "group")
-    rest = F.struct(*docs.columns).alias("rest")
-    marked = with_fingerprint(docs.select(rest, "text"), shingle).join(members, "fingerprint", "left")
-    alone = marked.where("group is null")
-    chosen = marked.where("group is not null and rest.doc_id <=> least").dropDuplicates(["group"])
-    return alone.union(chosen).select("rest.*")
+    keys = ["__id", "__digest"]
+    marked = docs.withColumns({"__id": F.col("doc_id"), "__digest": F.xxhash64("text")})
+    groups = near_duplicates(marked.select(*keys, "text"), shingle, max_bits)
+    # A null id counts as the largest. Equal rows share their keys.
+    row = F.struct(F.col("__id").isNull().alias("n"), *keys)
+    chosen = groups.groupBy("group", *keys).count().groupBy("group").agg(F.min_by(F.struct(*keys, "count"), row).alias("k"))
+    chosen = cut_lineage(chosen.select(*[F.col(f"k.{c}").alias(f"{c}_") for c in (*keys, "count")]))
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in keys]
+    kept = marked.join(chosen.where("count_ = 1"), same, "left_semi")
+    repeated = chosen.where("count_ > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(marked.join(repeated, same, "left_semi").dropDuplicates(keys))
+    return kept.select(*docs.columns)
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
