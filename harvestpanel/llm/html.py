@@ -31,11 +31,10 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARK = re.compile(r'data-main="([01])"')
 #: Elements whose content is no text of the page; it ends at their end tag only.
 _UNREAD = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "textarea"}
-_VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Elements within a line; all others begin and end a block.
+#: Elements within a line or without a place in the text; all others begin and end a block.
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var".split()
+    "a abbr area b base bdi bdo big cite code col data del dfn em embed font i img input ins kbd label link mark meta "
+    "q s samp small source span strike strong sub sup time track tt u var wbr".split()
 )
 #: Elements that a new one of the second group closes, up to the nearest element of the third.
 _CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -101,7 +100,7 @@ def parse(html: str) -> list[Node]:
             if not (_NAMES.search(m[3]) and tag == "ins"):
                 continue
         flush()
-        if tag in _VOID:
+        if tag == "hr":
             continue
         if end:
             for k in range(len(open_) - 1, 0, -1):
