@@ -228,7 +228,7 @@ def find_personal(docs: DataFrame, threshold: float = THRESHOLD, train_spans: in
     Adds ``spans``, sorted by kind and place: ``kind`` as a place in ``KINDS``,
     ``start`` and ``end`` (exclusive) in code points, and ``score``, how sure
     the classifier is. Spans with a strict form stay whatever their score,
-    others need ``threshold``. The classifier learns from ``train_spans``
+    others need ``threshold``. The classifier learns from about ``train_spans``
     distinct candidates of all documents; votes are counted over all of them.
     The text is left out. A null or empty text has no spans.
     """
@@ -241,7 +241,8 @@ def find_personal(docs: DataFrame, threshold: float = THRESHOLD, train_spans: in
     each = found.select(F.inline("candidates"))
     likely = trusted_votes([tuple(r) for r in each.groupBy("kind", "votes").count().collect()])
     distinct = each.select("kind", "votes", "features").distinct()
-    chosen = distinct.orderBy(F.xxhash64("features", "votes"), "features", "votes", "kind").limit(train_spans).collect()
+    draw = F.pmod(F.xxhash64("features", "votes", "kind"), F.lit(distinct.count())) < train_spans
+    chosen = distinct.where(draw).sort("features", "votes", "kind").collect()
     weights = train([r.features for r in chosen], np.array([likely[r.kind, r.votes] for r in chosen]))
     out = found.mapInArrow(_scored(weights, threshold), f"{kept}, spans array<struct<kind:int,start:int,end:int,score:double>>")
     return out.select("rest.*", "spans").drop("_")
