@@ -30,7 +30,7 @@ _TERMS = bytes(b | 0x20 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 el
 #: Shares are whole numbers out of so many, and every count is raised by ``PRIOR``.
 SCALE, PRIOR = 1_000_000_000, 5
 #: Terms of a language that one task compares for dominance, and cells of its table of shares.
-PART_TERMS, PART_CELLS = 20_000, 4_000_000
+PART_TERMS, PART_CELLS = 20_000, 500_000
 _STEP = 256
 
 
