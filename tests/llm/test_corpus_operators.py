@@ -276,3 +276,52 @@ def test_words_split_at_ascii_white_space_only():
     words, bounds = word_array(pa.array(texts))
     want = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     assert [words.to_pylist()[a:b] for a, b in zip(bounds, bounds[1:])] == want
+
+
+def test_texts_in_no_known_language_are_dropped(spark):
+    draw = random.Random(8)
+    rows_ = [(i, sentence(draw, lang, 60), lang if i % 3 else None, "x") for i, lang in enumerate(["aa", "bb"] * 60)]
+    noise = "".join(draw.choice("qwxzjvpyhg7{}~^`") for _ in range(400))  # made-up noise with letters
+    docs = spark.createDataFrame([*rows_, (999, noise, None, "x"), (998, "ba do", None, "x")], "doc_id long, text string, lang string, lettered string")
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns
+    want = {i: "bb" if i % 2 else "aa" for i in range(120)} | {998: "aa"}
+    assert {r.doc_id: r.lang for r in kept.collect()} == want
+
+
+def test_labelled_texts_are_chosen_before_they_are_read(spark):
+    rows_ = [(i, f"text {i % 300}") for i in range(900)] + [(None, "x"), (900, None), (5, "text 5"), (5, "other")]
+    docs = spark.createDataFrame(rows_, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(901)] + [(901, 1), (7, None), (5, 1)], "doc_id long, quality int")
+    every = {(r.quality, r.text) for r in quality.labelled_texts(docs, labels).collect()}
+    assert every == {(i % 2, f"text {i % 300}") for i in range(900)} | {(1, "other")}
+    some = quality.labelled_texts(docs, labels, 50)
+    assert 20 < some.where("quality = 0").count() < 90 and {tuple(r) for r in some.collect()} < every
+
+
+def test_images_and_break_hints_stay_within_their_line():
+    model = html.train(labelled_pages())
+    page = "<html><body><article><p>One <img src=a> two, super<wbr>long<input></p><hr><p>Three</p></article></body></html>"
+    assert html.main_text(page, model) == "One two, superlong\nThree"
+
+
+def test_page_texts_of_odd_pages(spark, tmp_path):
+    page = "<html><body><nav><a href=/>Home</a></nav><article><p>A long &amp; quiet\n evening.</p></article></body></html>"
+    rows_ = [(1, "u", page), (2, None, None), (3, "u", ""), (1, "u", page), (None, "u", "<p"), (4, "u", "<p>x</p>" * 5000)]
+    pages = spark.createDataFrame(rows_, "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = [tuple(r) for r in html.page_texts(spark, str(tmp_path)).collect()]
+    assert len(got) == 6 and got.count((1, "u", "A long & quiet evening.", 23)) == 2
+    assert {(2, None, "", 0), (3, "u", "", 0)} <= set(got) and all(len(text) == n for *_, text, n in got)
+    model = html.train(labelled_pages())
+    assert html.extract_text(pages.limit(0), model).isEmpty()
+
+
+def test_pipeline_keeps_columns_with_clashing_names(spark, docs):
+    extra = "copy size target taken root group fingerprint lettered rest spans candidates id owner".split()
+    odd = docs.select("doc_id", "text", "lang", "source", "n_chars", *[F.col("hits").alias(c) for c in extra])
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.drop_near_duplicates, corpus_pipeline.redact_secrets):
+        odd = stage(spark, odd, "")
+        assert odd.columns == ["doc_id", "text", "lang", "source", "n_chars", *extra]
+    mixed = corpus_pipeline.mix_sources(spark, odd, "")
+    assert mixed.where("size <> 'h' or target <> 'h' or taken <> 'h' or root <> 'h'").isEmpty() and mixed.columns.count("copy") == 1
