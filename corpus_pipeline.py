@@ -20,7 +20,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language."""
+    """Drop documents in no known language, and tell the language of those without one."""
     return language.keep_identified(docs)
 
 
@@ -41,7 +41,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out documents until the sources have their weights; ``copy`` numbers repetitions."""
-    return _measured(mixing.repeated(mixing.whole_documents(mixing.mix(docs)))).select(*docs.columns, "copy")
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != "text"]).alias("rest")
+    mixed = mixing.repeated(mixing.whole_documents(mixing.mix(docs.select("doc_id", "source", "text", rest))))
+    kept = [c for c in docs.columns if c != "copy"]
+    return _measured(mixed.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in kept], "copy"))
 
 
 STAGES = [
