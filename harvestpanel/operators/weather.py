@@ -27,6 +27,7 @@ READING_KEY = ["location_code", "station", "date", "datatype"]
 _READING = T.StructType(
     [T.StructField(n, T.StringType()) for n in ("date", "datatype", "station", "attributes", "value")]
 )
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSE_SCHEMA = T.ArrayType(T.StructType([T.StructField("results", T.ArrayType(_READING))]))
 
 
@@ -40,7 +41,7 @@ def with_parsed_body(pages: DataFrame) -> DataFrame:
     filter on a generator's output stays above it, so parsing runs on every
     task of the rebalanced pages.
     """
-    docs = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _PARSE_SCHEMA)
+    docs = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _PARSE_SCHEMA, _STRICT_JSON)
     parsed = pages.select("*", F.explode_outer(F.array(docs)).alias("__docs"))
     valid = (F.size("__docs") == 1) & F.get("__docs", F.lit(0)).isNotNull() & F.ltrim("body").startswith("{")
     return parsed.select(

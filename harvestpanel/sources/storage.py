@@ -166,12 +166,15 @@ class TableStore:
         return reader.parquet(self.current_path(name))
 
     # Batched tables -----------------------------------------------------
-    def _committed_parts(self, name: str) -> dict[int, str]:
+    def _committed_parts(self, name: str, batch: int | None = None) -> dict[int, str]:
+        """Paths of the committed parts, or of that of one ``batch`` only."""
         parts = {}
         for child in sorted(list_children(self.spark, self.table_path(name))):
             m = _BATCH.match(child)
             path = f"{self.table_path(name)}/{child}"
-            if m and int(m.group(1)) not in parts and is_complete(self.spark, path):
+            if not m or batch not in (None, int(m.group(1))):
+                continue
+            if int(m.group(1)) not in parts and is_complete(self.spark, path):
                 parts[int(m.group(1))] = path
         return parts
 
@@ -186,7 +189,7 @@ class TableStore:
         stopped run is ignored rather than overwritten. Returns True when
         the part was written now.
         """
-        if batch in self._committed_parts(name):
+        if self._committed_parts(name, batch):
             return False
         attempt = uuid.uuid4().hex[:12]
         df.write.mode("errorifexists").parquet(
@@ -196,7 +199,7 @@ class TableStore:
 
     def read_batch(self, name: str, batch: int, schema) -> DataFrame:
         """One committed part of a batched table."""
-        return self.spark.read.schema(schema).parquet(self._committed_parts(name)[batch])
+        return self.spark.read.schema(schema).parquet(self._committed_parts(name, batch)[batch])
 
     def read_batches(self, name: str, schema) -> DataFrame:
         """All committed parts of a batched table (empty if none)."""

@@ -4,20 +4,20 @@ Pages land as Parquet files in a folder, in the order they were fetched.
 Structured Streaming picks up new files, and ``foreachBatch`` merges each
 micro-batch into the run's tables:
 
-- ``readings``: one committed part per micro-batch holding the batch's
-  latest reading per key; the table is the latest per key over all parts.
+- ``readings``: the latest reading per key, split by location and decade.
   Nothing is dropped for arriving late: a re-fetch days later simply has a
   later ``fetched_at`` and wins.
 - ``quarantine``: pages whose body is not a complete JSON object.
 - ``location_year``: per location and year, sums and counts of TAVG and
-  PRCP, recomputed only for the (location, year) pairs a batch touched;
-  the newest part per pair is current.
+  PRCP, recomputed only for the (location, year) pairs a batch touched,
+  from the partitions of ``readings`` that hold them.
 - ``weather_panel``: a new version after every batch.
 
 Progress lives in the query's checkpoint. Parts are written under the
 micro-batch id and a committed part is never written again, so a batch
 that is replayed after a stop changes nothing and no page is lost or
-counted twice.
+counted twice. Small parts are merged as they add up, so a batch costs the
+same however many came before it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from harvestpanel.operators import weather as W
 from harvestpanel.sources.schemas import READING_PAGES_SCHEMA, WEATHER_PANEL_SCHEMA
-from harvestpanel.sources.storage import TableStore
+from harvestpanel.sources.merged import MergedTable
+from harvestpanel.sources.storage import TableStore, cut_lineage
 
 READINGS_COLUMNS = [
     "location_code",
@@ -41,6 +42,14 @@ READINGS_COLUMNS = [
 ]
 SUM_COLUMNS = ["tavg_sum", "tavg_n", "prcp_sum", "prcp_n"]
 
+#: Readings lie in folders by decade and by a hash of their location.
+LOCATION_SLOTS = 64
+_READINGS = (
+    "location_code string, station string, date timestamp_ntz, datatype string, attributes string, value double, "
+    "page_id long, fetched_at timestamp, decade int, slot int"
+)
+_SUMS = "location_code string, year int, tavg_sum double, tavg_n long, prcp_sum double, prcp_n long, batch long"
+
 
 def page_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of the page files landing in ``landing``.
@@ -55,46 +64,56 @@ def page_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def current_readings(store: TableStore) -> DataFrame:
-    """Latest reading per key over all committed parts."""
-    from harvestpanel.sources.schemas import READINGS_SCHEMA
+def _with_slot(readings: DataFrame) -> DataFrame:
+    """Add the folder of each reading; all readings of a key share one."""
+    return readings.withColumns(
+        {
+            "decade": F.coalesce(F.floor(F.year("date") / 10), F.lit(-1)).cast("int"),
+            "slot": F.pmod(F.xxhash64("location_code"), F.lit(LOCATION_SLOTS)).cast("int"),
+        }
+    )
+
+
+def readings_table(store: TableStore) -> MergedTable:
+    newest = lambda rows: _with_slot(W.latest_readings(rows))
+    return MergedTable(store, "readings", _READINGS, newest, ["decade", "slot"])
+
+
+def _newest_sums(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("location_code", "year").agg(F.max(F.struct("batch", *SUM_COLUMNS)).alias("__n"))
+    return newest.select("location_code", "year", *[F.col(f"__n.{c}").alias(c) for c in (*SUM_COLUMNS, "batch")])
+
 
-    parts = store.read_batches("readings", READINGS_SCHEMA)
-    return W.latest_readings(parts).select(*READINGS_COLUMNS)
+def sums_table(store: TableStore) -> MergedTable:
+    return MergedTable(store, "location_year", _SUMS, _newest_sums)
+
+
+def current_readings(store: TableStore) -> DataFrame:
+    """Latest reading per key over all batches."""
+    return readings_table(store).read().select(*READINGS_COLUMNS)
 
 
 def _merge_readings(store: TableStore, pages: DataFrame, batch_id: int) -> None:
     store.append_batch("quarantine", batch_id, W.invalid_pages(pages))
-    winners = W.latest_readings(W.flatten_pages(pages)).select(*READINGS_COLUMNS)
-    store.append_batch("readings", batch_id, winners)
+    readings_table(store).append(batch_id, _with_slot(W.latest_readings(W.flatten_pages(pages))))
 
 
-def current_location_sums(store: TableStore) -> DataFrame:
-    """Newest sums per (location, year) over all committed parts."""
-    schema = (
-        "location_code string, year int, tavg_sum double, tavg_n long, "
-        "prcp_sum double, prcp_n long, batch long"
-    )
-    parts = store.read_batches("location_year", schema)
-    newest = parts.groupBy("location_code", "year").agg(
-        F.max(F.struct("batch", *SUM_COLUMNS)).alias("__n")
-    )
-    return newest.select("location_code", "year", *[F.col(f"__n.{c}").alias(c) for c in SUM_COLUMNS])
+def touched_readings(store: TableStore, pages: DataFrame) -> DataFrame:
+    """All current readings of the locations and years that ``pages`` have readings for.
+
+    Only the folders that can hold them are read.
+    """
+    new = W.filter_readings(W.flatten_pages(pages)).withColumn("year", F.year("date"))
+    touched = cut_lineage(_with_slot(new).select("location_code", "year", "decade", "slot").distinct())
+    readings = readings_table(store).read(touched.select("decade", "slot"))
+    readings = W.filter_readings(readings).withColumn("year", F.year("date"))
+    return readings.join(touched.select("location_code", "year"), ["location_code", "year"], "left_semi")
 
 
-def _refresh_panel(
-    store: TableStore, pages: DataFrame, batch_id: int, area_codes: DataFrame
-) -> None:
-    touched = (
-        W.filter_readings(W.flatten_pages(pages))
-        .select("location_code", F.year("date").alias("year"))
-        .distinct()
-    )
-    readings = W.filter_readings(current_readings(store)).withColumn("year", F.year("date"))
-    affected = readings.join(touched, ["location_code", "year"], "left_semi").drop("year")
-    sums = W.location_year_sums(affected).withColumn("batch", F.lit(batch_id).cast("long"))
-    store.append_batch("location_year", batch_id, sums)
-    panel = W.panel_from_location_sums(current_location_sums(store), area_codes)
+def _refresh_panel(store: TableStore, pages: DataFrame, batch_id: int, area_codes: DataFrame) -> None:
+    sums = W.location_year_sums(touched_readings(store, pages)).withColumn("batch", F.lit(batch_id).cast("long"))
+    sums_table(store).append(batch_id, sums)
+    panel = W.panel_from_location_sums(sums_table(store).read(), area_codes)
     store.replace("weather_panel", panel, WEATHER_PANEL_SCHEMA)
 
 
@@ -156,7 +175,7 @@ def stream_weather_panel(
         batch.persist()
         try:
             _merge_readings(store, batch, batch_id)
-            if batch_id not in store.applied_batches("location_year"):
+            if not sums_table(store).has(batch_id):
                 _refresh_panel(store, batch, batch_id, area_codes)
         finally:
             batch.unpersist()
@@ -164,4 +183,4 @@ def stream_weather_panel(
     _run(spark, landing, checkpoint, handle, files_per_batch)
     # Built from the committed sums rather than the last stored version, so
     # the answer is current even if the last version write was interrupted.
-    return W.panel_from_location_sums(current_location_sums(store), area_codes)
+    return W.panel_from_location_sums(sums_table(store).read(), area_codes)
