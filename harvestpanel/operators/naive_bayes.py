@@ -11,8 +11,8 @@ class ``c`` and feature sums ``s_cj``::
 
 Scores are rounded to 9 decimals before the argmax and ties go to the
 lowest class. The number of jobs does not grow with the number of items.
-The models (one row per item) are joined to the rows to score through a
-size-checked broadcast, so items with very many rows are not a hot key.
+The models (one row per item) are joined to the rows to score by a plain join;
+Spark broadcasts them as long as they are small.
 """
 
 from __future__ import annotations
@@ -170,16 +170,15 @@ def predict(
     return joined.withColumn(out, (-best["neg"]).cast("int")).drop("__classes")
 
 
-def predict_together(
+def class_scores(
     rows: DataFrame, model: DataFrame, items: DataFrame, by: Sequence[str], dims: int, classes: int
 ) -> DataFrame:
-    """One class for all rows of each ``by`` together: ``by, facts, prediction``.
+    """What all rows of each ``by`` together say for each class: ``by, facts, scores``.
 
     A class scores the sum of feature times ``log_theta`` over the rows, each
     with the model of its item, and no class is favoured beforehand. A class
     that an item was not trained on counts as one without features. Rows of
-    other items than ``items`` don't count; without any others the prediction
-    is NULL.
+    other items than ``items`` don't count.
     """
     thetas = model.groupBy("item").agg(
         F.map_from_entries(F.collect_list(F.struct("class", "log_theta"))).alias("__thetas")
@@ -192,15 +191,27 @@ def predict_together(
         terms = F.zip_with("features", theta, lambda x, t: x * t)
         return F.when(F.col("__counts"), F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v))
 
-    totals = rows.join(known, "item", "left").groupBy(*by).agg(
-        F.count("__counts").alias("facts"),
-        *[F.sum(score(c)).alias(f"__score{c}") for c in range(1, classes + 1)],
+    return rows.join(known, "item", "left").groupBy(*by).agg(
+        F.count("__counts").alias("facts"), F.array(*[F.sum(score(c)) for c in range(1, classes + 1)]).alias("scores")
     )
-    ranked = [
-        F.struct(F.round(f"__score{c}", 9).alias("score"), F.lit(-c).alias("neg")) for c in range(1, classes + 1)
-    ]
-    best = F.when(F.col("facts") > 0, -F.array_max(F.array(*ranked))["neg"])
-    return totals.select(*by, "facts", best.cast("int").alias("prediction"))
+
+
+def best_class(scores: Column) -> Column:
+    """The class with the highest score, ties to the lowest class."""
+    ranked = F.transform(scores, lambda s, i: F.struct(F.round(s, 9).alias("score"), (-i - 1).alias("neg")))
+    return (-F.array_max(ranked)["neg"]).cast("int")
+
+
+def predict_together(
+    rows: DataFrame, model: DataFrame, items: DataFrame, by: Sequence[str], dims: int, classes: int
+) -> DataFrame:
+    """One class for all rows of each ``by`` together: ``by, facts, prediction``.
+
+    The class with the highest of the ``class_scores`` wins. Without rows of
+    ``items`` the prediction is NULL.
+    """
+    totals = class_scores(rows, model, items, by, dims, classes)
+    return totals.select(*by, "facts", F.when(F.col("facts") > 0, best_class(F.col("scores"))).alias("prediction"))
 
 
 def accuracy(

@@ -47,3 +47,35 @@ def suggest(spellings: DataFrame, names: DataFrame) -> DataFrame:
     )
     found = fitting.where(F.length("__piece") == F.col("__longest")).select("spelling", "suggestion").distinct()
     return spellings.join(found, "spelling")
+
+
+def _shortened(names: DataFrame, deletions: int) -> DataFrame:
+    """Add ``__key``: the ``__folded`` name without up to ``deletions`` of its characters."""
+    key, n = F.col("__key"), F.length("__key")
+    without = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, n)))
+    keys = every = names.withColumn("__key", F.col("__folded"))
+    for _ in range(deletions):
+        keys = keys.where(n > 0).withColumn("__key", F.explode(without)).distinct()
+        every = every.union(keys)
+    return every.distinct()
+
+
+def correct(spellings: DataFrame, names: DataFrame, edits: int = 2) -> DataFrame:
+    """Add to each spelling the nearest reference names within ``edits`` changed letters.
+
+    ``spellings`` has a column ``spelling``; ``names`` has ``name`` and the
+    ``country`` it stands for. Both are compared folded. Two names within so
+    many edits become equal when each loses at most that many letters, so names
+    are looked up by their shortened forms and never compared pair by pair.
+    Adds ``suggestion``, the country, and ``edits``. Countries equally near give
+    a row each, and a spelling far from every name gives none.
+    """
+    asked = spellings.select("spelling").distinct().withColumn("__folded", folded("spelling")).where("__folded <> ''")
+    known = names.select("name", F.col("country").alias("suggestion")).withColumn("__folded", folded("name"))
+    known = known.where("__folded <> ''").select("suggestion", "__folded").distinct()
+    met = _shortened(asked, edits).join(_shortened(known, edits).withColumnRenamed("__folded", "__known"), "__key")
+    near = met.select("spelling", "suggestion", F.levenshtein("__folded", "__known").alias("edits")).where(F.col("edits") <= edits)
+    near = near.groupBy("spelling", "suggestion").agg(F.min("edits").alias("edits"))
+    least = F.min("edits").over(Window.partitionBy("spelling"))
+    best = near.withColumn("__least", least).where("edits = __least").drop("__least")
+    return spellings.join(best, "spelling")

@@ -189,6 +189,15 @@ def name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference names that an unmatched spelling misses by a letter or two, to review and add as aliases."""
+    unmatched = unmatched_names(spark, data_dir).select("source", "spelling", "rows").distinct()
+    countries = inputs.area_codes(spark, data_dir).select("country").distinct()
+    aliases = inputs.name_aliases(spark, data_dir).join(countries, "country").select(F.col("alias").alias("name"), "country")
+    known = countries.select(F.col("country").alias("name"), "country").union(aliases)
+    return names.correct(unmatched, known).select("source", "spelling", "suggestion", "edits", "rows")
+
+
 # Audits --------------------------------------------------------------------
 
 

@@ -26,6 +26,7 @@ from harvestpanel.operators import naive_bayes as NB
 from harvestpanel.operators import weather as W
 from harvestpanel.operators.ranking import with_position
 from harvestpanel.plans import production as P
+from harvestpanel.plans.weather import claim_pages, claimed_pages
 from harvestpanel.sources import inputs
 from harvestpanel.sources.csv import read_csv, write_csv
 from harvestpanel.sources.schemas import (
@@ -40,8 +41,8 @@ from harvestpanel.sources.storage import TableStore, cut_lineage, new_run_folder
 RESULT_COLUMNS = ["item", "accuracy", "transactions", "countries"]
 PREDICTION_COLUMNS = ["country", "year", "item", "change", "zscore", "class", "prediction"]
 
-RAINFALL_SENSITIVITY_QUERY = """
-WITH production AS (
+#: Facts of production that was reported in that year and the one before.
+REPORTED_FACTS_QUERY = """production AS (
   SELECT *, 'crops' AS source FROM crops UNION ALL SELECT *, 'livestock' FROM livestock
 ), reported AS (
   SELECT country, year, item, change
@@ -55,7 +56,9 @@ WITH production AS (
   FROM reported
   JOIN (SELECT country, year, zscore FROM global_weather WHERE zscore IS NOT NULL) USING (country, year)
   JOIN gdp USING (country, year)
-), counts AS (
+)"""
+RAINFALL_SENSITIVITY_QUERY = f"""
+WITH {REPORTED_FACTS_QUERY}, counts AS (
   SELECT item, class,
          count_if(NOT abnormal) AS normal_facts,
          count_if(NOT abnormal AND change = 0) AS normal_falls,
@@ -170,8 +173,8 @@ class Study:
     # Model ---------------------------------------------------------------
     def eligible_facts(self, min_countries=defaults.MIN_COUNTRIES, min_facts=defaults.MIN_FACTS):
         items = self.eligible(min_countries, min_facts).select("item")
-        # One row per eligible item: broadcast after its size is checked, so
-        # an item holding most facts is never a hot key of a shuffle join.
+        # One row per eligible item, from a stored table: Spark broadcasts it
+        # where it is small and splits an item that holds most facts otherwise.
         return self.facts.join(items, "item", "left_semi")
 
     def split(self, seed=defaults.SPLIT_SEED, **gate) -> DataFrame:
@@ -221,15 +224,10 @@ class GrowingStudy(Study):
 
     def load(self, pages: DataFrame) -> int:
         """Store the readings of pages not loaded before; return the number of loads so far."""
-        loads = len(self.store.applied_batches("pages"))
-        page = ["page_id", "location_code", "fetched_at", "body_hash"]
-        known = self.store.read_batches("pages", LOADED_PAGES_SCHEMA).select(*[F.col(c).alias(f"known_{c}") for c in page])
-        hashed = pages.select("page_id", "location_code", "fetched_at", "body", F.xxhash64("body").alias("body_hash"))
-        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in page]
-        new = hashed.join(known, same, "left_anti")
-        if not new.isEmpty():
-            parsed = W.parsed_pages(new).select(*LOADED_PAGES_SCHEMA.names)
-            loads += self.store.append_batch("pages", loads + 1, parsed)
+        loads = claim_pages(pages, self.store)
+        for load in set(self.store.applied_batches("page_log")) - set(self.store.applied_batches("pages")):
+            parsed = W.parsed_pages(claimed_pages(pages, self.store, load))
+            self.store.append_batch("pages", load, parsed.select(*LOADED_PAGES_SCHEMA.names))
         return loads
 
     @cached_property
@@ -390,7 +388,11 @@ def study_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_accuracy_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study as documented, beside the one-feature (majority) accuracy."""
-    study = Study(spark, data_dir, "item_accuracy_weather")
+    return documented_results(Study(spark, data_dir, "item_accuracy_weather"))
+
+
+def documented_results(study: Study) -> DataFrame:
+    """Accuracy of the documented model per eligible item, beside that of the coded one."""
     documented = study.evaluate(with_weather=True)["results"]
     coded = study.evaluate()["accuracy"].select(
         "item", F.col("accuracy").alias("majority_accuracy")
@@ -555,6 +557,15 @@ def indicator_goods_stability(spark: SparkSession, data_dir: str, seeds=range(1,
     )
 
 
+def study_views(study: Study) -> None:
+    """Name the study's tables as views of the session: ``crops``, ``livestock``, ``global_weather`` and ``gdp``."""
+    study.build_panels()
+    study.crops_enriched().createOrReplaceTempView("crops")
+    study.livestock_enriched().createOrReplaceTempView("livestock")
+    study.weather_enriched().createOrReplaceTempView("global_weather")
+    study.income_classes.createOrReplaceTempView("gdp")
+
+
 def rainfall_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether abnormal rainfall makes production fall more often, per item and income class.
 
@@ -564,12 +575,7 @@ def rainfall_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     two reported years. ``extra_risk`` is the share of falls in abnormal
     years minus that in normal ones.
     """
-    study = Study(spark, data_dir, "rainfall_sensitivity", known_income_only=True)
-    study.build_panels()
-    study.crops_enriched().createOrReplaceTempView("crops")
-    study.livestock_enriched().createOrReplaceTempView("livestock")
-    study.weather_enriched().createOrReplaceTempView("global_weather")
-    study.income_classes.createOrReplaceTempView("gdp")
+    study_views(Study(spark, data_dir, "rainfall_sensitivity", known_income_only=True))
     return spark.sql(RAINFALL_SENSITIVITY_QUERY)
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from harvestpanel.functions.columns import epoch_day
 from harvestpanel.operators import weather as W
 from harvestpanel.operators.facts import enrich_weather
+from harvestpanel.operators.stations import adjusted_years, suspects
 from harvestpanel.sources import inputs
 from harvestpanel.sources.csv import read_csv, write_single_csv
-from harvestpanel.sources.schemas import QUARANTINE_SCHEMA, READINGS_SCHEMA, WEATHER_PANEL_SCHEMA
+from harvestpanel.sources.schemas import PAGE_LOG_SCHEMA, QUARANTINE_SCHEMA, READINGS_SCHEMA, WEATHER_PANEL_SCHEMA
 from harvestpanel.sources.storage import TableStore, new_run_folder, open_store
 
 OBSERVATION_COLUMNS = [
@@ -28,6 +29,8 @@ OBSERVATION_COLUMNS = [
     "attributes",
     "value",
 ]
+#: Numbers the parts of a load by day; larger than any day since 1970.
+DAYS = 100_000
 UPSERT_COLUMNS = [f.name for f in READINGS_SCHEMA]
 
 
@@ -68,30 +71,72 @@ def latest_readings_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_daily_batches(spark: SparkSession, pages: DataFrame, store: TableStore) -> DataFrame:
-    """Merge pages into the keyed readings table one fetch day at a time.
-
-    All fetch days (UTC) of ``pages`` that the table doesn't have yet are
-    parsed together into a ``staged`` table, one partition a day, and each
-    day's winners are committed as one part of ``readings``. The table is the
-    latest reading per key over all parts. A stopped load goes on with the
-    first missing day, a day that arrives in a later call is added then, and
-    applying a day again changes nothing. Pages without a complete body go to
-    the ``quarantine`` table, also by day.
+def _hashed(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("body_hash", F.xxhash64("body"))
+
+
+def _same_page(known: DataFrame) -> tuple[DataFrame, list]:
+    """``known`` pages under other names, and how to join them."""
+    names = {c: f"known_{c}" for c in PAGE_LOG_SCHEMA.names}
+    keys = [F.col(c).eqNullSafe(F.col(k)) for c, k in names.items() if c != "day"]
+    return known.withColumnsRenamed(names), keys
+
+
+def claim_pages(pages: DataFrame, store: TableStore) -> int:
+    """Note the pages that no load has yet as those of the next load; return the number of loads.
+
+    The ``page_log`` table holds keys only, so finding new pages doesn't read
+    any readings. What a load has to store is fixed before it begins: one that
+    stops half-way is finished later with the same pages.
     """
-    dated = pages.withColumn("day", epoch_day(F.col("fetched_at")))
-    applied = store.applied_batches("readings")
-    days = [r.day for r in dated.select("day").distinct().orderBy("day").collect()]
-    missing = [d for d in days if d not in applied]
+    loads = store.applied_batches("page_log")
+    last = loads[-1] if loads else 0
+    known, same = _same_page(store.read_batches("page_log", PAGE_LOG_SCHEMA))
+    dated = _hashed(pages).withColumn("day", epoch_day(F.col("fetched_at")))
+    new = dated.select(*PAGE_LOG_SCHEMA.names).join(known, same, "left_anti")
+    return last if new.isEmpty() else last + store.append_batch("page_log", last + 1, new)
+
+
+def claimed_pages(pages: DataFrame, store: TableStore, load: int) -> DataFrame:
+    """Those of ``pages`` that belong to ``load``, with their ``body_hash``."""
+    known, same = _same_page(store.read_batch("page_log", load, PAGE_LOG_SCHEMA))
+    return _hashed(pages).join(known, same, "left_semi")
+
+
+def _load_days(pages: DataFrame, store: TableStore, load: int) -> None:
+    """Commit what is missing of a load, one fetch day after the other."""
+    days = store.read_batch("page_log", load, PAGE_LOG_SCHEMA).select("day").distinct()
+    parts = {load * DAYS + r.day: r.day for r in days.collect()}
+    missing = sorted(set(parts) - set(store.applied_batches("readings")))
     if missing:
-        parsed = W.parsed_pages(dated.where(F.col("day").isin(missing)))
+        dated = claimed_pages(pages, store, load).withColumn("day", epoch_day(F.col("fetched_at")))
+        parsed = W.parsed_pages(dated.where(F.col("day").isin([parts[b] for b in missing])))
         staged = store.replace("staged", parsed, partition_by=["day"])
-        for day in missing:
-            todays = staged.where(F.col("day") == F.lit(day))
+        for batch in missing:
+            todays = staged.where(F.col("day") == F.lit(parts[batch]))
             bad = todays.where(~F.col("valid")).select(*[f.name for f in QUARANTINE_SCHEMA])
-            store.append_batch("quarantine", day, bad)
+            store.append_batch("quarantine", batch, bad)
             good = todays.where(F.col("position").isNotNull())
-            store.append_batch("readings", day, W.latest_readings(good).select(*UPSERT_COLUMNS))
+            store.append_batch("readings", batch, W.latest_readings(good).select(*UPSERT_COLUMNS))
+
+
+def apply_daily_batches(spark: SparkSession, pages: DataFrame, store: TableStore) -> DataFrame:
+    """Merge pages into the keyed readings table one fetch day (UTC) at a time.
+
+    Only pages that no earlier call has loaded are parsed, together, into a
+    ``staged`` table with one partition a day. Each day's winners are
+    committed as one part of ``readings``, and the table is the latest reading
+    per key over all parts. A stopped load goes on with its first missing day.
+    Pages that arrive later are added then, also those of a day that was
+    loaded before; loading a page again changes nothing. Pages without a
+    complete body go to the ``quarantine`` table, also by day.
+    """
+    loads = store.applied_batches("page_log")
+    if loads:
+        _load_days(pages, store, loads[-1])
+    load = claim_pages(pages, store)
+    if load not in (0, *loads):
+        _load_days(pages, store, load)
     return current_readings(store)
 
 
@@ -212,3 +257,26 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("datatype") == "TAVG", F.lit(1))).alias("tavg_stations"),
         F.count(F.when(F.col("datatype") == "PRCP", F.lit(1))).alias("prcp_stations"),
     ).select("country", F.col("year").cast("int").alias("year"), "tavg_stations", "prcp_stations")
+
+
+def _valued_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _located_in_range(spark, data_dir).where(F.col("value").isNotNull())
+
+
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far outside their own station's history, with the yearly means they distort."""
+    return suspects(_valued_readings(spark, data_dir)).select(
+        "country", "station", "date", "datatype", "value", "median", "year_mean", "clean_mean"
+    )
+
+
+def station_adjusted_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly rainfall as it would be if the same stations had reported every year.
+
+    Only countries with a weather panel are listed. ``block`` names the years
+    that can be compared with each other.
+    """
+    panel = weather_panel_frame(spark, data_dir).select("country", "year", "prcp")
+    rain = _valued_readings(spark, data_dir).where("datatype = 'PRCP'")
+    adjusted = adjusted_years(rain.select("country", "station", F.year("date").alias("year"), "value"))
+    return panel.join(adjusted, ["country", "year"]).select("country", "year", "block", "prcp", "adjusted")

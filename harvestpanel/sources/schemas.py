@@ -157,6 +157,17 @@ READINGS_SCHEMA = T.StructType(
     ]
 )
 
+# Keys of the pages that were loaded, with the day they were fetched.
+PAGE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("location_code", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("body_hash", T.LongType()),
+        T.StructField("day", T.LongType()),
+    ]
+)
+
 # Pages already loaded by a study that grows: one row per reading, or one
 # without a position for a page that has none. ``body_hash`` tells pages apart
 # that share their other keys.
