@@ -474,6 +474,56 @@ SELECT b.page_id, b.location_code, b.start_date, b.page_offset, b.fetched_at,
                  AND g.fetched_at > b.fetched_at) AS recovered
 FROM pages_checked b WHERE NOT b.valid"""
 
+SUSPECT_READINGS_SQL = f"""WITH {_PAGES},
+valued AS (SELECT country, station, date, datatype, value FROM located_in_range WHERE value IS NOT NULL),
+middle AS (
+  SELECT *, median(value) OVER s AS median, count(*) OVER s AS n FROM valued
+  WINDOW s AS (PARTITION BY country, station, datatype)
+),
+spread AS (
+  SELECT *, median(abs(value - median)) OVER (PARTITION BY country, station, datatype) AS spread FROM middle
+),
+judged AS (SELECT *, n >= 10 AND round(abs(value - median), 6) > round(10 * spread, 6) AS suspect FROM spread),
+means AS (
+  SELECT country, datatype, year(date) AS y, avg(value) AS year_mean, avg(value) FILTER (NOT suspect) AS clean_mean
+  FROM judged GROUP BY ALL
+)
+SELECT j.country, j.station, j.date, j.datatype, j.value, j.median, m.year_mean, m.clean_mean
+FROM judged j JOIN means m ON m.country = j.country AND m.datatype = j.datatype AND m.y = year(j.date)
+WHERE j.suspect"""
+WEATHER_PANEL_HISTORY_SQL = f"""WITH {_PAGES},
+fetched AS (SELECT *, CAST(floor(epoch(fetched_at) / 86400) AS INTEGER) AS day FROM obs),
+days AS (SELECT DISTINCT day FROM fetched),
+as_of AS (
+  SELECT d.day, f.* EXCLUDE (day) FROM days d JOIN fetched f ON f.day <= d.day
+  QUALIFY row_number() OVER (
+    PARTITION BY d.day, f.location_code, f.station, f.date, f.datatype ORDER BY f.fetched_at DESC, f.page_id DESC) = 1
+),
+means AS (
+  SELECT day, a.country, CAST(year(date) AS INTEGER) AS year,
+         avg(value) FILTER (datatype = 'TAVG') AS tavg, avg(value) FILTER (datatype = 'PRCP') AS prcp
+  FROM as_of JOIN area_codes a ON a.location_code = as_of.location_code
+  WHERE datatype IN ('TAVG', 'PRCP') AND date BETWEEN TIMESTAMP '1961-01-01 00:00:00' AND TIMESTAMP '2017-01-01 00:00:00'
+  GROUP BY ALL
+),
+panels AS (
+  SELECT *, true AS here FROM means
+  QUALIFY count(tavg) OVER (PARTITION BY day, country) > 0 AND count(prcp) OVER (PARTITION BY day, country) > 0
+),
+states AS (
+  SELECT k.country, k.year, d.day, p.tavg, p.prcp, p.here IS NOT NULL AS here, round(p.tavg, 6) AS t, round(p.prcp, 6) AS r
+  FROM (SELECT DISTINCT country, year FROM panels) k CROSS JOIN days d
+  LEFT JOIN panels p ON p.country = k.country AND p.year = k.year AND p.day = d.day
+),
+changes AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY country, year ORDER BY day)
+  QUALIFY here <> lag(here, 1, false) OVER w OR t IS DISTINCT FROM lag(t) OVER w OR r IS DISTINCT FROM lag(r) OVER w
+),
+spans AS (SELECT *, lead(day) OVER (PARTITION BY country, year ORDER BY day) AS next FROM changes)
+SELECT country, year, DATE '1970-01-01' + day AS valid_from, DATE '1970-01-01' + (next - 1) AS valid_to, tavg, prcp
+FROM spans WHERE here"""
+
 # Facts and coverage ------------------------------------------------------------
 
 FACT_TABLE_SQL = f"WITH {_facts()} SELECT * FROM facts"
@@ -592,6 +642,11 @@ SELECT CAST(class AS INTEGER) AS class, count(*) AS cases,
        count(*) FILTER (abs(prediction - class) = 1) AS near,
        count(*) FILTER (prediction = class) / count(*) AS accuracy
 FROM cases JOIN predicted USING (country, year) GROUP BY class"""
+INCOME_GAP_FILL_SQL = f"""WITH forecast AS ({INCOME_CLASS_FORECAST_SQL}),
+known AS (SELECT country, year, min(class) AS class FROM ({INCOME_CLASSES_KNOWN_ONLY_SQL}) GROUP BY country, year)
+SELECT f.country, f.year, CAST(COALESCE(k.class, f.prediction) AS INTEGER) AS class, k.year AS income_year
+FROM forecast f LEFT JOIN known k ON k.country = f.country AND k.year BETWEEN f.year - 5 AND f.year - 1
+QUALIFY row_number() OVER (PARTITION BY f.country, f.year ORDER BY k.year DESC NULLS LAST) = 1"""
 _EARLIER_PAGES = "(SELECT * FROM reading_pages WHERE fetched_at < TIMESTAMPTZ '2017-11-30 00:00:00+00') reading_pages"
 STUDY_REFRESH_SQL = f"""WITH before AS ({ITEM_ACCURACY_WEATHER_SQL.replace("FROM reading_pages", f"FROM {_EARLIER_PAGES}")}),
 after AS ({ITEM_ACCURACY_WEATHER_SQL})
@@ -716,4 +771,8 @@ def statements() -> dict[str, str]:
         "income_class_forecast": INCOME_CLASS_FORECAST_SQL,
         "unseen_country_accuracy": UNSEEN_COUNTRY_ACCURACY_SQL,
         "study_refresh": STUDY_REFRESH_SQL,
+        "study_from_files": ITEM_ACCURACY_WEATHER_SQL,
+        "income_gap_fill": INCOME_GAP_FILL_SQL,
+        "suspect_readings": SUSPECT_READINGS_SQL,
+        "weather_panel_history": WEATHER_PANEL_HISTORY_SQL,
     }
