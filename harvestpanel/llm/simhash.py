@@ -220,7 +220,8 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 4-word shingles, and the smallest document within reach at 4 bits a step."""
     docs = T.read(spark, data_dir, "documents").select("doc_id", "text")
     prints = near_duplicates(docs)
-    first = prints.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    # Stored first, so that Spark can split a group that holds most documents.
+    first = cut_lineage(prints.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return prints.join(first, "group").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
