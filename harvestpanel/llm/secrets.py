@@ -87,7 +87,8 @@ def _judged(found: DataFrame, example_owners: int) -> DataFrame:
     """``spans`` for each ``id`` in ``found``, which has ``id``, ``owner`` and ``candidates``."""
     each = found.select("id", "owner", F.explode("candidates").alias("c")).select("id", "owner", "c.*")
     span = F.struct("start", "kind", "end", "owners", "documents", (F.col("owners") < example_owners).alias("live"))
-    judged = each.drop("owner").distinct().join(_owners(each), "digest")
+    # Stored first, so that Spark can split a key that most documents have.
+    judged = each.drop("owner").distinct().join(cut_lineage(_owners(each)), "digest")
     return judged.groupBy("id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
