@@ -146,7 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False, for
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in T.pieces(batches, max_bytes=4 << 20):
+        for batch in T.pieces(batches, max_bytes=1 << 20):
             bits = code_lengths(model, batch.column("text"))
             lettered = batch.column("__lettered").to_pylist()
             plain = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy() * np.log2(model.symbol.max() + 1.0)
