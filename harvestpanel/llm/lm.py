@@ -1,16 +1,19 @@
 """Score texts with a hashed maximum-entropy language model.
 
 The chance of a word is the chance of its class after the words before it,
-times the chance of the word within its class. Classes are the most frequent
-word endings. A softmax over the classes weighs the previous word, the word
-before that (a skip feature) and the pair of their classes, each hashed into a
-table of fixed size; within a class, words count by their frequency.
+times the chance of its slot within the class, times the share of the word
+in its slot. Classes are the most frequent word endings; slots are dealt by
+the word's hash, so that a frequent word mostly has a slot to itself. Two
+softmaxes, over classes and over slots, weigh the previous word, the word
+before that (a skip feature) and, for classes, the pair of their classes. Each
+feature is hashed into a table whose rows grow with the vocabulary.
 
 Word counts cover all training texts. The most frequent words travel to the
 tasks as a table of bounded size, and only the rare rest of each text is
-joined with the full counts. For the weights, every task runs gradient steps
-over its own training texts, and the tables of all tasks are averaged, each
-row by how often it was used.
+joined with the full counts. The weights are learned in a few shared steps:
+all tasks add up what the model expects and what the texts have, each over
+its own texts, and one common update follows. So scores hardly depend on how
+the texts are dealt to tasks.
 """
 
 from __future__ import annotations
@@ -29,12 +32,15 @@ from harvestpanel.llm.language import held_out
 from harvestpanel.sources.storage import cut_lineage
 
 CLASSES = 64  # the most frequent endings, one class for all others, one for the end of a text
-ROWS = 4096  # hashed rows of each of the three feature tables
+SLOTS = CLASSES  # of each class
+FEATURES = (3, 2)  # tables of hashed rows for classes and for slots
+MOST_ROWS = 1 << 15  # of each table: bounds the model to 42 MB
 FREQUENT_WORDS = 200_000
+STEPS = 3  # shared updates, each from its own share of the texts
+TOKENS_PER_TASK = 50_000_000  # a training task sends one table, however many texts it reads
 _AT_ONCE = 8192
-_STEP = 0.2
-#: Smallest type for the rows of all three tables; 16 bits are sorted by radix.
-_ROW = np.min_scalar_type(3 * ROWS - 1)
+_PART = 128  # rows of a table that are added up together
+_STEP = 1.5
 
 #: Hash and ending of the token that ends each text.
 _END, _END_ENDING = 1, -1
@@ -83,8 +89,9 @@ class Model(NamedTuple):
     total: int
     distinct: int
     endings: np.ndarray  # sorted; the class of an ending is its place here + 1
-    log_size: np.ndarray  # log10 of each class's tokens and different words, and one more
-    weights: np.ndarray | None  # (3 * ROWS, CLASSES), on top of the classes' own frequencies
+    sizes: np.ndarray  # (CLASSES, SLOTS): tokens and different words of each slot, and one more
+    rows: int  # of each feature's table, a power of two
+    weights: np.ndarray  # (sum(FEATURES) * rows, CLASSES), on top of the frequencies in sizes
 
 
 def _classes(model: Model, endings: np.ndarray) -> np.ndarray:
@@ -94,21 +101,53 @@ def _classes(model: Model, endings: np.ndarray) -> np.ndarray:
     return np.where(model.endings[at] == endings, at + 1, 0)
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> 50 & SLOTS - 1
+
+
 def _features(model: Model, t: Tokens, classes: np.ndarray) -> np.ndarray:
     """Rows of the weight table for each token; before a text stand two end tokens."""
-    before = lambda x, n, first: np.concatenate((np.full(n, first), x[:-n] if len(x) > n else x[:0]))[: len(x)]
-    h = (t.hashes.view(np.uint64) >> np.uint64(40)).astype(np.int64)
-    end, end_class = _END >> 40, int(_classes(model, np.array([_END_ENDING]))[0])
-    one, two, c1, c2 = before(h, 1, end), before(h, 2, end), before(classes, 1, end_class), before(classes, 2, end_class)
-    second = t.bounds[:-1][np.diff(t.bounds) > 1] + 1
-    two[second], c2[second] = end, end_class
-    return np.stack((one % ROWS, ROWS + two % ROWS, 2 * ROWS + (c2 * CLASSES + c1) % ROWS), 1)
+    starts = t.bounds[:-1]
+    one, two = np.roll(t.hashes, 1), np.roll(t.hashes, 2)
+    one[starts] = two[starts] = _END
+    two[starts[np.diff(t.bounds) > 1] + 1] = _END
+    end = _classes(model, np.array([_END_ENDING]))[0]
+    c1, c2 = np.roll(classes, 1), np.roll(classes, 2)
+    c1[starts] = c2[starts] = end
+    c2[starts[np.diff(t.bounds) > 1] + 1] = end
+    keys = one, two, c2 * CLASSES + c1, one + classes + 1, two + classes + 1
+    rows = np.empty((len(classes), len(keys)), np.int64)
+    for k, key in enumerate(keys):
+        mixed = (key.view(np.uint64) ^ key.view(np.uint64) >> np.uint64(31)) * _FACTOR >> np.uint64(40)
+        rows[:, k] = mixed.astype(np.int64) % model.rows + k * model.rows
+    return rows
+
+
+class Guess(NamedTuple):
+    """Chances of each class, or of each slot within the right class, for some tokens."""
+
+    tokens: slice
+    rows: np.ndarray
+    truth: np.ndarray
+    chances: np.ndarray
+
+
+def _guesses(model: Model, t: Tokens, classes: np.ndarray) -> Iterator[Guess]:
+    of_class = model.sizes.sum(1)
+    prior = np.log(of_class / of_class.sum()).astype(np.float32)
+    within = np.log(model.sizes / of_class[:, None]).astype(np.float32)
+    rows, slots = _features(model, t, classes), _slots(t.hashes)
+    for a in range(0, len(rows), _AT_ONCE):
+        now = slice(a, a + _AT_ONCE)
+        yield Guess(now, rows[now, : FEATURES[0]], classes[now], _softmax(model.weights, prior, rows[now, : FEATURES[0]]))
+        slot_prior = within.take(classes[now], 0)
+        yield Guess(now, rows[now, FEATURES[0] :], slots[now], _softmax(model.weights, slot_prior, rows[now, FEATURES[0] :]))
 
 
 def _softmax(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
     logits = weights.take(rows[:, 0], 0)
-    logits += weights.take(rows[:, 1], 0)
-    logits += weights.take(rows[:, 2], 0)
+    for k in range(1, rows.shape[1]):
+        logits += weights.take(rows[:, k], 0)
     logits += prior
     logits -= logits.max(1, keepdims=True)
     np.exp(logits, out=logits)
@@ -116,10 +155,6 @@ def _softmax(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.nda
     return logits
 
 
-def _prior(model: Model) -> np.ndarray:
-    return (model.log_size * np.log(10)).astype(np.float32)
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in T.pieces(batches, max_bytes=32 << 20):
         t = tokens(batch.column("text"))
@@ -134,71 +169,90 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _frame(counts: DataFrame) -> Model:
-    """Classes and totals, still without weights."""
+    """Classes, slots and totals; all weights are still zero."""
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
     total, distinct = by_ending.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     top = by_ending.orderBy(F.desc(F.col("ending") == _END_ENDING), F.desc("n"), "ending").limit(CLASSES - 1)
-    top = sorted((r.ending, r.n + r.v + 1) for r in top.collect())
-    sizes = np.ones(CLASSES)
-    sizes[1 : len(top) + 1] = [n for _, n in top]
-    sizes[0] = total + distinct + 1 + len(top) - sum(n for _, n in top)
-    return Model(total, distinct, np.array([e for e, _ in top], np.int64), np.log10(sizes), None)
-
+    endings = sorted(r.ending for r in top.collect())
+    sizes = np.ones((CLASSES, SLOTS))
+    if endings:
+        place = F.array_position(F.array(*map(F.lit, endings)), F.col("ending")).alias("class")
+        slot = F.shiftright("word", 50).bitwiseAND(SLOTS - 1).alias("slot")
+        for r in counts.groupBy(place, slot).agg(F.sum(F.col("n") + 1).alias("size")).collect():
+            sizes[r["class"], r.slot] += r.size
+    rows = min(MOST_ROWS, 1 << int(16 * (distinct + 1) ** 0.5).bit_length())
+    weights = np.zeros((sum(FEATURES) * rows, CLASSES), np.float32)
+    return Model(total, distinct, np.array(endings, np.int64), sizes, rows, weights)
+
+
+def _compare(shared):
+    """What the texts have and what the model expects, for each row of the weights.
+
+    Both go out as the upper halves of their 32-bit floats.
+    """
 
-def _descend(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros((3 * ROWS, CLASSES), np.float32)
-        squares = np.full_like(weights, 1e-4)
-        used = np.zeros(3 * ROWS)
-        prior = _prior(model)
+        model = shared.value
+        sums = np.zeros((2, *model.weights.shape), np.float32)
+        seen, expected = sums[0].reshape(-1), sums[1]
         for batch in T.pieces(batches, max_bytes=4 << 20):
             t = tokens(batch.column("text"))
-            classes = _classes(model, t.endings)
-            rows = _features(model, t, classes)
-            for a in range(0, len(rows), _AT_ONCE):
-                now, truth = rows[a : a + _AT_ONCE], classes[a : a + _AT_ONCE]
-                slope = _softmax(weights, prior, now)
-                slope[np.arange(len(now)), truth] -= 1
-                for k in range(3):
-                    order = np.argsort(now[:, k].astype(_ROW), kind="stable")
-                    row, first = np.unique(now[order, k], return_index=True)
-                    # Two classes to a complex number: the same sums in half the additions.
-                    step = np.add.reduceat(slope.take(order, 0).view(np.complex64), first, axis=0).view(np.float32)
-                    squared = squares.take(row, 0) + step * step
-                    squares[row] = squared
-                    weights[row] = weights.take(row, 0) - _STEP * step / np.sqrt(squared)
-                    used[row] += np.diff(np.append(first, len(now)))
-        for row in range(0, 3 * ROWS, ROWS // 4):
-            part = slice(row, row + ROWS // 4)
-            if used[part].any():
-                table = np.column_stack((weights[part] * used[part, None], used[part])).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([table.tobytes()])], ["row", "part"])
+            for guess in _guesses(model, t, _classes(model, t.endings)):
+                for rows in guess.rows.T:
+                    np.add.at(seen, rows * CLASSES + guess.truth, np.float32(1))
+                    # Small types are sorted by radix.
+                    order = np.argsort((rows % model.rows).astype(np.min_scalar_type(MOST_ROWS - 1)), kind="stable")
+                    ordered = rows[order]
+                    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+                    # Two chances to a complex number: the same sums in half the additions.
+                    chances = guess.chances.take(order, 0).view(np.complex64)
+                    expected[ordered[first]] += np.add.reduceat(chances, first, axis=0).view(np.float32)
+        for row in range(0, len(expected), _PART):
+            part = sums[:, row : row + _PART]
+            if part[0].any():
+                halves = (part.view(np.uint32) >> 16).astype(np.uint16)
+                yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([halves.tobytes()])], ["row", "part"])
 
     return run
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for row, part in zip(batch.column("row").to_pylist(), batch.column("part").to_pylist()):
-            sums[row] = sums.get(row, 0) + np.frombuffer(part, np.float32).astype(np.float64)
-    for row, table in sums.items():
-        table = table.reshape(-1, CLASSES + 1)
-        mean = (table[:, :-1] / np.maximum(table[:, -1:], 1)).astype(np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([mean.tobytes()])], ["row", "part"])
+def _update(rows: int):
+    """Add up the sums of all tasks and turn them into changes of the weights.
+
+    The logarithm keeps the step along the gradient (seen less expected) in
+    proportion to what was expected; shared among features, it can't overshoot.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, part in zip(batch.column("row").to_pylist(), batch.column("part")):
+                halves = np.frombuffer(part.as_buffer(), np.uint16).astype(np.uint32) << 16
+                sums[row] = sums.get(row, 0) + halves.view(np.float32).astype(np.float64)
+        for row, table in sums.items():
+            seen, expected = table.reshape(2, -1)
+            features = FEATURES[row >= FEATURES[0] * rows]
+            step = (_STEP / features * np.log((seen + 1) / (expected + 1))).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([step.tobytes()])], ["row", "part"])
+
+    return run
 
 
 def train(texts: DataFrame, counts: DataFrame) -> Model:
     """Learn the model from all of ``text``, given its word counts."""
     model = _frame(counts)
-    weights = np.zeros((3 * ROWS, CLASSES), np.float32)
-    if model.total:
-        form = "row int, part binary"
-        parts = texts.select("text").mapInArrow(_descend(model), form).repartition("row").mapInArrow(_average, form)
-        for r in parts.collect():  # a table of fixed size
-            part = np.frombuffer(r.part, np.float32).reshape(-1, CLASSES)
-            weights[r.row : r.row + len(part)] = part
-    return model._replace(weights=weights)
+    context = texts.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, model.total // TOKENS_PER_TASK)
+    form = "row int, part binary"
+    for step in range(STEPS if model.total else 0):
+        shared = context.broadcast(model)  # bounded by MOST_ROWS
+        share = texts.select("text").where(F.monotonically_increasing_id() % STEPS == step).coalesce(tasks)
+        sums = share.mapInArrow(_compare(shared), form).repartition("row")
+        for r in sums.mapInArrow(_update(model.rows), form).collect():  # at most the size of the model
+            change = np.frombuffer(r.part, np.float16).reshape(-1, CLASSES)
+            model.weights[r.row : r.row + len(change)] += change
+        shared.unpersist()
+    return model
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -221,16 +275,13 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words, logs = shared.value
-        prior = _prior(model)
         for batch in T.pieces(batches, max_bytes=4 << 20):
             t = tokens(batch.column("text"))
             classes = _classes(model, t.endings)
-            rows = _features(model, t, classes)
-            gain = np.empty(len(rows))
-            for a in range(0, len(rows), _AT_ONCE):
-                p = _softmax(model.weights, prior, rows[a : a + _AT_ONCE])
-                gain[a : a + _AT_ONCE] = p[np.arange(len(p)), classes[a : a + _AT_ONCE]]
-            gain = np.log10(np.maximum(gain, 1e-30)) - model.log_size[classes]
+            gain = -np.log10(model.sizes[classes, _slots(t.hashes)])
+            for guess in _guesses(model, t, classes):
+                chance = guess.chances[np.arange(len(guess.truth)), guess.truth]
+                gain[guess.tokens] += np.log10(np.maximum(chance, 1e-30))
             at = np.minimum(np.searchsorted(words, t.hashes), max(len(words) - 1, 0))
             known = words[at] == t.hashes if len(words) else np.zeros(len(at), bool)
             starts = t.bounds[:-1]

@@ -325,3 +325,40 @@ def test_pipeline_keeps_columns_with_clashing_names(spark, docs):
         assert odd.columns == ["doc_id", "text", "lang", "source", "n_chars", *extra]
     mixed = corpus_pipeline.mix_sources(spark, odd, "")
     assert mixed.where("size <> 'h' or target <> 'h' or taken <> 'h' or root <> 'h'").isEmpty() and mixed.columns.count("copy") == 1
+
+
+def test_words_before_tell_words_of_one_class_apart(spark):
+    draw = random.Random(5)
+    names = {"north": "kimora", "south": "delora"}  # one ending, so one class
+    texts = [" ".join(f"{side} {names[side]}" for side in draw.choices(list(names), k=20)) for _ in range(300)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    tried = ["north kimora", "north delora", "south delora", "south kimora"]
+    for tasks in (1, 7):
+        scored = lm.score_texts(spark.createDataFrame([(t, t) for t in tried], "name string, text string"), training.repartition(tasks))
+        got = {r.name: r.score for r in scored.collect()}
+        assert got["north kimora"] > got["north delora"] + 0.5
+        assert got["south delora"] > got["south kimora"] + 0.5
+
+
+def test_chances_of_classes_and_of_slots_add_up_to_one(spark):
+    texts = spark.createDataFrame([("ba do ki ba",), ("do do lu",), (None,), ("",)], "text string")
+    model = lm.train(texts, lm.count_words(texts))
+    t = lm.tokens(pa.array(["ba do", None, "lu"]))
+    for guess in lm._guesses(model, t, lm._classes(model, t.endings)):
+        assert np.allclose(guess.chances.sum(1), 1, atol=1e-5)
+
+
+def test_model_grows_with_the_vocabulary(spark):
+    sizes = []
+    for n in (10, 5000):
+        texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(n)),)], "text string")
+        sizes.append(lm._frame(lm.count_words(texts)).rows)
+    assert sizes[0] < sizes[1] <= lm.MOST_ROWS
+
+
+def test_model_without_training_texts(spark):
+    empty = spark.createDataFrame([], "text string")
+    docs = spark.createDataFrame([(1, "ba do"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in lm.score_texts(docs, empty).collect()}
+    assert got[1].base_score == 0 and got[1].n_known == 0 and got[1].n_tokens == 3 and got[2].n_tokens == 1
+    assert np.isfinite(got[1].score) and lm.score_texts(docs.limit(0), docs).count() == 0
