@@ -11,8 +11,8 @@ feature is hashed into a table whose rows grow with the vocabulary.
 Word counts cover all training texts. The most frequent words travel to the
 tasks as a table of bounded size, and only the rare rest of each text is
 joined with the full counts. The weights are learned in a few shared steps:
-all tasks add up what the model expects and what the texts have, each over
-its own texts, and one common update follows. So scores hardly depend on how
+all tasks count what the texts have and what the model would draw in the same
+places, each over its own texts, and one common update follows. So scores hardly depend on how
 the texts are dealt to tasks.
 """
 
@@ -38,9 +38,11 @@ MOST_ROWS = 1 << 15  # of each table: bounds the model to 42 MB
 FREQUENT_WORDS = 200_000
 STEPS = 3  # shared updates, each from its own share of the texts
 TOKENS_PER_TASK = 50_000_000  # a training task sends one table, however many texts it reads
-_AT_ONCE = 8192
+DRAWS = 2  # of the model, for each token of the training texts
+_AT_ONCE = 4096
 _PART = 128  # rows of a table that are added up together
 _STEP = 1.5
+_SMOOTHING = 2  # tokens added to both counts of a weight
 
 #: Hash and ending of the token that ends each text.
 _END, _END_ENDING = 1, -1
@@ -124,7 +126,10 @@ def _features(model: Model, t: Tokens, classes: np.ndarray) -> np.ndarray:
 
 
 class Guess(NamedTuple):
-    """Chances of each class, or of each slot within the right class, for some tokens."""
+    """Chances of each class, or of each slot within the right class, for some tokens.
+
+    The next guess overwrites the chances.
+    """
 
     tokens: slice
     rows: np.ndarray
@@ -137,22 +142,25 @@ def _guesses(model: Model, t: Tokens, classes: np.ndarray) -> Iterator[Guess]:
     prior = np.log(of_class / of_class.sum()).astype(np.float32)
     within = np.log(model.sizes / of_class[:, None]).astype(np.float32)
     rows, slots = _features(model, t, classes), _slots(t.hashes)
+    memory = np.empty((2, _AT_ONCE, CLASSES), np.float32)
     for a in range(0, len(rows), _AT_ONCE):
         now = slice(a, a + _AT_ONCE)
-        yield Guess(now, rows[now, : FEATURES[0]], classes[now], _softmax(model.weights, prior, rows[now, : FEATURES[0]]))
-        slot_prior = within.take(classes[now], 0)
-        yield Guess(now, rows[now, FEATURES[0] :], slots[now], _softmax(model.weights, slot_prior, rows[now, FEATURES[0] :]))
+        for_class, for_slot = np.split(rows[now], FEATURES[:1], 1)
+        yield Guess(now, for_class, classes[now], _softmax(model.weights, prior, for_class, memory))
+        yield Guess(now, for_slot, slots[now], _softmax(model.weights, within[classes[now]], for_slot, memory))
 
 
-def _softmax(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights.take(rows[:, 0], 0)
+def _softmax(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, memory: np.ndarray) -> np.ndarray:
+    """The chances, in the first half of ``memory``: new arrays of this size would cost more than the sums."""
+    out, more = memory[:, : len(rows)]
+    weights.take(rows[:, 0], 0, out, "clip")
     for k in range(1, rows.shape[1]):
-        logits += weights.take(rows[:, k], 0)
-    logits += prior
-    logits -= logits.max(1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
-    return logits
+        out += weights.take(rows[:, k], 0, more, "clip")
+    out += prior
+    out -= out.max(1, keepdims=True)
+    np.exp(out, out)
+    out /= out.sum(1, keepdims=True)
+    return out
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,54 +194,53 @@ def _frame(counts: DataFrame) -> Model:
 
 
 def _compare(shared):
-    """What the texts have and what the model expects, for each row of the weights.
+    """Count what the texts have and what the model draws, for each row of the weights.
 
-    Both go out as the upper halves of their 32-bit floats.
+    On average the draws are what the model expects, and counting them takes
+    far less time than adding up all chances.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        sums = np.zeros((2, *model.weights.shape), np.float32)
-        seen, expected = sums[0].reshape(-1), sums[1]
-        for batch in T.pieces(batches, max_bytes=4 << 20):
+        counts = np.zeros((2, *model.weights.shape), np.float32)
+        seen, drawn = counts.reshape(2, -1)
+        random = np.random.default_rng(0)
+        for batch in T.pieces(batches, max_bytes=1 << 20):
             t = tokens(batch.column("text"))
             for guess in _guesses(model, t, _classes(model, t.endings)):
-                for rows in guess.rows.T:
-                    np.add.at(seen, rows * CLASSES + guess.truth, np.float32(1))
-                    # Small types are sorted by radix.
-                    order = np.argsort((rows % model.rows).astype(np.min_scalar_type(MOST_ROWS - 1)), kind="stable")
-                    ordered = rows[order]
-                    first = np.flatnonzero(np.diff(ordered, prepend=-1))
-                    # Two chances to a complex number: the same sums in half the additions.
-                    chances = guess.chances.take(order, 0).view(np.complex64)
-                    expected[ordered[first]] += np.add.reduceat(chances, first, axis=0).view(np.float32)
-        for row in range(0, len(expected), _PART):
-            part = sums[:, row : row + _PART]
+                first = random.random((len(guess.truth), 1), np.float32)
+                below = np.cumsum(guess.chances, 1, out=guess.chances)
+                draws = [np.count_nonzero(below[:, :-1] < (first + n) / DRAWS, 1) for n in range(DRAWS)]
+                for rows in guess.rows.T * CLASSES:
+                    np.add.at(seen, rows + guess.truth, np.float32(1))
+                    for draw in draws:
+                        np.add.at(drawn, rows + draw, np.float32(1 / DRAWS))
+        for row in range(0, len(model.weights), _PART):
+            part = counts[:, row : row + _PART]
             if part[0].any():
-                halves = (part.view(np.uint32) >> 16).astype(np.uint16)
-                yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([halves.tobytes()])], ["row", "part"])
+                yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([part.tobytes()])], ["row", "part"])
 
     return run
 
 
 def _update(rows: int):
-    """Add up the sums of all tasks and turn them into changes of the weights.
+    """Add up the counts of all tasks and turn them into changes of the weights.
 
-    The logarithm keeps the step along the gradient (seen less expected) in
-    proportion to what was expected; shared among features, it can't overshoot.
+    The logarithm keeps the step along the gradient (seen less drawn) in
+    proportion to what was drawn.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, part in zip(batch.column("row").to_pylist(), batch.column("part")):
-                halves = np.frombuffer(part.as_buffer(), np.uint16).astype(np.uint32) << 16
-                sums[row] = sums.get(row, 0) + halves.view(np.float32).astype(np.float64)
-        for row, table in sums.items():
-            seen, expected = table.reshape(2, -1)
-            features = FEATURES[row >= FEATURES[0] * rows]
-            step = (_STEP / features * np.log((seen + 1) / (expected + 1))).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([step.tobytes()])], ["row", "part"])
+                sums[row] = sums.get(row, 0) + np.frombuffer(part.as_buffer(), np.float32).astype(np.float64)
+        for row, counts in sums.items():
+            seen, drawn = counts.reshape(2, -1) + _SMOOTHING
+            step = _STEP / FEATURES[row >= FEATURES[0] * rows] * np.log(seen / drawn)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row], pa.int32()), pa.array([step.astype(np.float16).tobytes()])], ["row", "part"]
+            )
 
     return run
 
@@ -247,8 +254,8 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     for step in range(STEPS if model.total else 0):
         shared = context.broadcast(model)  # bounded by MOST_ROWS
         share = texts.select("text").where(F.monotonically_increasing_id() % STEPS == step).coalesce(tasks)
-        sums = share.mapInArrow(_compare(shared), form).repartition("row")
-        for r in sums.mapInArrow(_update(model.rows), form).collect():  # at most the size of the model
+        counted = share.mapInArrow(_compare(shared), form).repartition("row")
+        for r in counted.mapInArrow(_update(model.rows), form).collect():  # at most the size of the model
             change = np.frombuffer(r.part, np.float16).reshape(-1, CLASSES)
             model.weights[r.row : r.row + len(change)] += change
         shared.unpersist()
@@ -275,7 +282,7 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words, logs = shared.value
-        for batch in T.pieces(batches, max_bytes=4 << 20):
+        for batch in T.pieces(batches, max_bytes=1 << 20):
             t = tokens(batch.column("text"))
             classes = _classes(model, t.endings)
             gain = -np.log10(model.sizes[classes, _slots(t.hashes)])
