@@ -164,7 +164,7 @@ def _softmax(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, memory: n
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in T.pieces(batches, max_bytes=32 << 20):
+    for batch in T.pieces(batches, max_bytes=2 << 20):
         t = tokens(batch.column("text"))
         words, first, n = np.unique(t.hashes, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(t.endings[first]), pa.array(n)], ["word", "ending", "n"])
@@ -258,7 +258,7 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
         for r in counted.mapInArrow(_update(model.rows), form).collect():  # at most the size of the model
             change = np.frombuffer(r.part, np.float16).reshape(-1, CLASSES)
             model.weights[r.row : r.row + len(change)] += change
-        shared.unpersist()
+        shared.destroy()
     return model
 
 
