@@ -43,6 +43,10 @@ _AT_ONCE = 4096
 _PART = 128  # rows of a table that are added up together
 _STEP = 1.5
 _SMOOTHING = 2  # tokens added to both counts of a weight
+#: No weight is larger, so that exponentials of the sums need no shift to stay within range.
+_MOST_WEIGHT = 20
+#: A product with this matrix gives running sums in half the time of ``cumsum``.
+_RUNNING_SUM = np.triu(np.ones((CLASSES, CLASSES), np.float32))
 
 #: Hash and ending of the token that ends each text.
 _END, _END_ENDING = 1, -1
@@ -126,15 +130,15 @@ def _features(model: Model, t: Tokens, classes: np.ndarray) -> np.ndarray:
 
 
 class Guess(NamedTuple):
-    """Chances of each class, or of each slot within the right class, for some tokens.
+    """Odds of each class, or of each slot within the right class, for some tokens.
 
-    The next guess overwrites the chances.
+    Divided by their sum, odds are chances. The next guess overwrites them.
     """
 
     tokens: slice
     rows: np.ndarray
     truth: np.ndarray
-    chances: np.ndarray
+    odds: np.ndarray
 
 
 def _guesses(model: Model, t: Tokens, classes: np.ndarray) -> Iterator[Guess]:
@@ -146,21 +150,26 @@ def _guesses(model: Model, t: Tokens, classes: np.ndarray) -> Iterator[Guess]:
     for a in range(0, len(rows), _AT_ONCE):
         now = slice(a, a + _AT_ONCE)
         for_class, for_slot = np.split(rows[now], FEATURES[:1], 1)
-        yield Guess(now, for_class, classes[now], _softmax(model.weights, prior, for_class, memory))
-        yield Guess(now, for_slot, slots[now], _softmax(model.weights, within[classes[now]], for_slot, memory))
+        yield Guess(now, for_class, classes[now], _odds(model.weights, prior, for_class, memory))
+        yield Guess(now, for_slot, slots[now], _odds(model.weights, within[classes[now]], for_slot, memory))
 
 
-def _softmax(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, memory: np.ndarray) -> np.ndarray:
-    """The chances, in the first half of ``memory``: new arrays of this size would cost more than the sums."""
+def _odds(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray, memory: np.ndarray) -> np.ndarray:
+    """The odds, in the first half of ``memory``: new arrays of this size would cost more than the sums."""
     out, more = memory[:, : len(rows)]
     weights.take(rows[:, 0], 0, out, "clip")
     for k in range(1, rows.shape[1]):
         out += weights.take(rows[:, k], 0, more, "clip")
     out += prior
-    out -= out.max(1, keepdims=True)
-    np.exp(out, out)
-    out /= out.sum(1, keepdims=True)
-    return out
+    return np.exp(out, out)
+
+
+def _draw(odds: np.ndarray, points: np.ndarray, memory: np.ndarray) -> list[np.ndarray]:
+    """For each column of ``points`` (0 to 1), the place in every row of ``odds`` where their running sum gets there."""
+    below = np.matmul(odds, _RUNNING_SUM, out=memory[: len(odds)])
+    reach = points * below[:, -1:]
+    below[:, -1] = np.inf
+    return [(below >= reach[:, n : n + 1]).argmax(1) for n in range(points.shape[1])]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,16 +214,19 @@ def _compare(shared):
         counts = np.zeros((2, *model.weights.shape), np.float32)
         seen, drawn = counts.reshape(2, -1)
         random = np.random.default_rng(0)
+        memory = np.empty((_AT_ONCE, CLASSES), np.float32)
+        # Adding an array takes a fifth of the time that adding a single number does.
+        one, part_of_one = np.ones(_AT_ONCE, np.float32), np.full(_AT_ONCE, 1 / DRAWS, np.float32)
         for batch in T.pieces(batches, max_bytes=1 << 20):
             t = tokens(batch.column("text"))
             for guess in _guesses(model, t, _classes(model, t.endings)):
-                first = random.random((len(guess.truth), 1), np.float32)
-                below = np.cumsum(guess.chances, 1, out=guess.chances)
-                draws = [np.count_nonzero(below[:, :-1] < (first + n) / DRAWS, 1) for n in range(DRAWS)]
+                n = len(guess.truth)
+                points = (random.random((n, 1), np.float32) + np.arange(DRAWS, dtype=np.float32)) / DRAWS
+                draws = _draw(guess.odds, points, memory)
                 for rows in guess.rows.T * CLASSES:
-                    np.add.at(seen, rows + guess.truth, np.float32(1))
+                    np.add.at(seen, rows + guess.truth, one[:n])
                     for draw in draws:
-                        np.add.at(drawn, rows + draw, np.float32(1 / DRAWS))
+                        np.add.at(drawn, rows + draw, part_of_one[:n])
         for row in range(0, len(model.weights), _PART):
             part = counts[:, row : row + _PART]
             if part[0].any():
@@ -258,6 +270,7 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
         for r in counted.mapInArrow(_update(model.rows), form).collect():  # at most the size of the model
             change = np.frombuffer(r.part, np.float16).reshape(-1, CLASSES)
             model.weights[r.row : r.row + len(change)] += change
+        np.clip(model.weights, -_MOST_WEIGHT, _MOST_WEIGHT, out=model.weights)
         shared.destroy()
     return model
 
@@ -287,7 +300,7 @@ def _score(shared):
             classes = _classes(model, t.endings)
             gain = -np.log10(model.sizes[classes, _slots(t.hashes)])
             for guess in _guesses(model, t, classes):
-                chance = guess.chances[np.arange(len(guess.truth)), guess.truth]
+                chance = guess.odds[np.arange(len(guess.truth)), guess.truth] / guess.odds.sum(1)
                 gain[guess.tokens] += np.log10(np.maximum(chance, 1e-30))
             at = np.minimum(np.searchsorted(words, t.hashes), max(len(words) - 1, 0))
             known = words[at] == t.hashes if len(words) else np.zeros(len(at), bool)

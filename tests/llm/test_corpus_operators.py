@@ -340,12 +340,25 @@ def test_words_before_tell_words_of_one_class_apart(spark):
         assert got["south delora"] > got["south kimora"] + 0.5
 
 
-def test_chances_of_classes_and_of_slots_add_up_to_one(spark):
+@pytest.mark.parametrize("weight", [None, -lm._MOST_WEIGHT, lm._MOST_WEIGHT])
+def test_chances_of_classes_and_of_slots_add_up_to_one(spark, weight):
     texts = spark.createDataFrame([("ba do ki ba",), ("do do lu",), (None,), ("",)], "text string")
     model = lm.train(texts, lm.count_words(texts))
+    if weight is not None:
+        model.weights[:] = weight
     t = lm.tokens(pa.array(["ba do", None, "lu"]))
     for guess in lm._guesses(model, t, lm._classes(model, t.endings)):
-        assert np.allclose(guess.chances.sum(1), 1, atol=1e-5)
+        assert (guess.odds > 0).all()
+        assert np.allclose((guess.odds / guess.odds.sum(1, keepdims=True)).sum(1), 1, atol=1e-5)
+
+
+def test_draws_follow_the_odds():
+    odds = np.zeros((20_000, lm.CLASSES), np.float32)
+    odds[:, [3, 40, 63]] = 2, 6, 4
+    points = np.random.default_rng(5).random((len(odds), 2), np.float32)
+    for draw in lm._draw(odds, points, np.empty_like(odds)):
+        share = np.bincount(draw, minlength=lm.CLASSES) / len(draw)
+        assert np.allclose(share[[3, 40, 63]], [1 / 6, 1 / 2, 1 / 3], atol=0.02) and np.isclose(share[[3, 40, 63]].sum(), 1)
 
 
 def test_model_grows_with_the_vocabulary(spark):
