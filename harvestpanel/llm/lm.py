@@ -39,7 +39,7 @@ FREQUENT_WORDS = 200_000
 STEPS = 3  # shared updates, each from its own share of the texts
 TOKENS_PER_TASK = 50_000_000  # a training task sends one table, however many texts it reads
 DRAWS = 2  # of the model, for each token of the training texts
-_AT_ONCE = 4096
+_AT_ONCE = 2048
 _PART = 128  # rows of a table that are added up together
 _STEP = 1.5
 _SMOOTHING = 2  # tokens added to both counts of a weight
@@ -73,10 +73,15 @@ def word_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Tokens(NamedTuple):
-    """Hash and ending of every token of some texts; each text ends with its end token."""
+    """The tokens of some texts: ``words[codes[bounds[i]:bounds[i + 1]]]`` are the hashes of text ``i``.
 
-    hashes: np.ndarray
-    endings: np.ndarray
+    Each text ends with its end token, the last of ``words``. What depends on
+    a word alone is worked out once for each of ``words``.
+    """
+
+    words: np.ndarray
+    endings: np.ndarray  # of words
+    codes: np.ndarray
     bounds: np.ndarray
 
 
@@ -86,9 +91,9 @@ def tokens(texts: pa.Array) -> Tokens:
     bounds = words.bounds + np.arange(len(words.bounds))
     inside = np.ones(bounds[-1], bool)
     inside[bounds[1:] - 1] = False
-    out = np.full(len(inside), _END), np.full(len(inside), _END_ENDING)
-    out[0][inside], out[1][inside] = hashes[words.codes], endings[words.codes]
-    return Tokens(*out, bounds)
+    codes = np.full(len(inside), len(hashes))
+    codes[inside] = words.codes
+    return Tokens(np.append(hashes, _END), np.append(endings, _END_ENDING), codes, bounds)
 
 
 class Model(NamedTuple):
@@ -113,8 +118,8 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 def _features(model: Model, t: Tokens, classes: np.ndarray) -> np.ndarray:
     """Rows of the weight table for each token; before a text stand two end tokens."""
-    starts = t.bounds[:-1]
-    one, two = np.roll(t.hashes, 1), np.roll(t.hashes, 2)
+    starts, hashes = t.bounds[:-1], t.words[t.codes]
+    one, two = np.roll(hashes, 1), np.roll(hashes, 2)
     one[starts] = two[starts] = _END
     two[starts[np.diff(t.bounds) > 1] + 1] = _END
     end = _classes(model, np.array([_END_ENDING]))[0]
@@ -141,11 +146,12 @@ class Guess(NamedTuple):
     odds: np.ndarray
 
 
-def _guesses(model: Model, t: Tokens, classes: np.ndarray) -> Iterator[Guess]:
+def _guesses(model: Model, t: Tokens) -> Iterator[Guess]:
     of_class = model.sizes.sum(1)
     prior = np.log(of_class / of_class.sum()).astype(np.float32)
     within = np.log(model.sizes / of_class[:, None]).astype(np.float32)
-    rows, slots = _features(model, t, classes), _slots(t.hashes)
+    classes, slots = _classes(model, t.endings)[t.codes], _slots(t.words)[t.codes]
+    rows = _features(model, t, classes)
     memory = np.empty((2, _AT_ONCE, CLASSES), np.float32)
     for a in range(0, len(rows), _AT_ONCE):
         now = slice(a, a + _AT_ONCE)
@@ -175,8 +181,8 @@ def _draw(odds: np.ndarray, points: np.ndarray, memory: np.ndarray) -> list[np.n
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in T.pieces(batches, max_bytes=2 << 20):
         t = tokens(batch.column("text"))
-        words, first, n = np.unique(t.hashes, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(t.endings[first]), pa.array(n)], ["word", "ending", "n"])
+        n = np.bincount(t.codes, minlength=len(t.words))
+        yield pa.RecordBatch.from_arrays([pa.array(t.words), pa.array(t.endings), pa.array(n)], ["word", "ending", "n"])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -219,7 +225,7 @@ def _compare(shared):
         one, part_of_one = np.ones(_AT_ONCE, np.float32), np.full(_AT_ONCE, 1 / DRAWS, np.float32)
         for batch in T.pieces(batches, max_bytes=1 << 20):
             t = tokens(batch.column("text"))
-            for guess in _guesses(model, t, _classes(model, t.endings)):
+            for guess in _guesses(model, t):
                 n = len(guess.truth)
                 points = (random.random((n, 1), np.float32) + np.arange(DRAWS, dtype=np.float32)) / DRAWS
                 draws = _draw(guess.odds, points, memory)
@@ -297,13 +303,14 @@ def _score(shared):
         model, words, logs = shared.value
         for batch in T.pieces(batches, max_bytes=1 << 20):
             t = tokens(batch.column("text"))
-            classes = _classes(model, t.endings)
-            gain = -np.log10(model.sizes[classes, _slots(t.hashes)])
-            for guess in _guesses(model, t, classes):
+            gain = -np.log10(model.sizes[_classes(model, t.endings), _slots(t.words)])[t.codes]
+            for guess in _guesses(model, t):
                 chance = guess.odds[np.arange(len(guess.truth)), guess.truth] / guess.odds.sum(1)
                 gain[guess.tokens] += np.log10(np.maximum(chance, 1e-30))
-            at = np.minimum(np.searchsorted(words, t.hashes), max(len(words) - 1, 0))
-            known = words[at] == t.hashes if len(words) else np.zeros(len(at), bool)
+            at = np.minimum(np.searchsorted(words, t.words), max(len(words) - 1, 0))
+            frequent = words[at] == t.words if len(words) else np.zeros(len(at), bool)
+            known = frequent[t.codes]
+            counted = np.where(frequent, logs[at] if len(words) else 0.0, 0.0)[t.codes]
             starts = t.bounds[:-1]
             rare = np.flatnonzero(~known)
             ends = np.searchsorted(rare, t.bounds)
@@ -312,9 +319,9 @@ def _score(shared):
                 "text",
                 n_tokens=pa.array(np.diff(t.bounds)),
                 n_known=pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-                counted=pa.array(np.add.reduceat(np.where(known, logs[at] if len(words) else 0.0, 0.0), starts)),
+                counted=pa.array(np.add.reduceat(counted, starts)),
                 gain=pa.array(np.add.reduceat(gain, starts)),
-                rare=pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(t.hashes[rare])),
+                rare=pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(t.words[t.codes[rare]])),
             )
 
     return run

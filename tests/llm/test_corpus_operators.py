@@ -347,7 +347,7 @@ def test_chances_of_classes_and_of_slots_add_up_to_one(spark, weight):
     if weight is not None:
         model.weights[:] = weight
     t = lm.tokens(pa.array(["ba do", None, "lu"]))
-    for guess in lm._guesses(model, t, lm._classes(model, t.endings)):
+    for guess in lm._guesses(model, t):
         assert (guess.odds > 0).all()
         assert np.allclose((guess.odds / guess.odds.sum(1, keepdims=True)).sum(1), 1, atol=1e-5)
 
