@@ -71,8 +71,11 @@ class MergedTable:
             pass
         return True
 
-    def read(self, partitions: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key, from the given ``partitions`` only if there are any given."""
+    def read(self, partitions: DataFrame | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The newest row of each key, from the given ``partitions`` only if there are any given.
+
+        ``only`` may drop all rows of some keys before the newest ones are looked for.
+        """
         rows = self._read([path for *_, path in self.live_parts()])
         if partitions is not None:
             *outer, inner = self.partition_by
@@ -84,7 +87,7 @@ class MergedTable:
                     chosen &= F.col(column) == F.lit(row[column])
                 wanted |= chosen
             rows = rows.where(wanted)
-        return self.newest(rows)
+        return self.newest(only(rows) if only else rows)
 
     def batch(self, number: int) -> DataFrame:
         """What batch ``number`` brought, as long as its own part is there; all it was merged with otherwise."""

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from harvestpanel.operators import weather as W
 from harvestpanel.sources.schemas import READING_PAGES_SCHEMA, WEATHER_PANEL_SCHEMA
 from harvestpanel.sources.merged import MergedTable
-from harvestpanel.sources.storage import TableStore, cut_lineage
+from harvestpanel.sources.storage import TableStore
 
 READINGS_COLUMNS = [
     "location_code",
@@ -43,7 +43,7 @@ READINGS_COLUMNS = [
 SUM_COLUMNS = ["tavg_sum", "tavg_n", "prcp_sum", "prcp_n"]
 
 #: Readings lie in folders by decade and by a hash of their location.
-LOCATION_SLOTS = 64
+LOCATION_SLOTS = 16
 _READINGS = (
     "location_code string, station string, date timestamp_ntz, datatype string, attributes string, value double, "
     "page_id long, fetched_at timestamp, decade int, slot int"
@@ -95,7 +95,8 @@ def current_readings(store: TableStore) -> DataFrame:
 
 def _merge_readings(store: TableStore, pages: DataFrame, batch_id: int) -> None:
     store.append_batch("quarantine", batch_id, W.invalid_pages(pages))
-    readings_table(store).append(batch_id, _with_slot(W.latest_readings(W.flatten_pages(pages))))
+    # Repeats are stored too: whoever reads the table gets the latest reading of each key.
+    readings_table(store).append(batch_id, _with_slot(W.flatten_pages(pages)).select(*READINGS_COLUMNS, "decade", "slot"))
 
 
 def touched_readings(store: TableStore, pages: DataFrame) -> DataFrame:
@@ -103,15 +104,21 @@ def touched_readings(store: TableStore, pages: DataFrame) -> DataFrame:
 
     Only the folders that can hold them are read.
     """
-    new = W.filter_readings(W.flatten_pages(pages)).withColumn("year", F.year("date"))
-    touched = cut_lineage(_with_slot(new).select("location_code", "year", "decade", "slot").distinct())
-    readings = readings_table(store).read(touched.select("decade", "slot"))
-    readings = W.filter_readings(readings).withColumn("year", F.year("date"))
-    return readings.join(touched.select("location_code", "year"), ["location_code", "year"], "left_semi")
+    return _readings_like(store, _with_slot(W.flatten_pages(pages)))
 
 
-def _refresh_panel(store: TableStore, pages: DataFrame, batch_id: int, area_codes: DataFrame) -> None:
-    sums = W.location_year_sums(touched_readings(store, pages)).withColumn("batch", F.lit(batch_id).cast("long"))
+def _readings_like(store: TableStore, new: DataFrame) -> DataFrame:
+    """All current readings of the locations and years of ``new`` readings."""
+    new = W.filter_readings(new).withColumn("year", F.year("date"))
+    touched = new.select("location_code", "year").distinct()
+    # Other locations and years are dropped before the latest reading of each key is looked for.
+    only = lambda rows: W.filter_readings(rows).withColumn("year", F.year("date")).join(touched, ["location_code", "year"], "left_semi")
+    return readings_table(store).read(new.select("decade", "slot"), only).withColumn("year", F.year("date"))
+
+
+def _refresh_panel(store: TableStore, batch_id: int, area_codes: DataFrame) -> None:
+    readings = _readings_like(store, readings_table(store).batch(batch_id))
+    sums = W.location_year_sums(readings).withColumn("batch", F.lit(batch_id).cast("long"))
     sums_table(store).append(batch_id, sums)
     panel = W.panel_from_location_sums(sums_table(store).read(), area_codes)
     store.replace("weather_panel", panel, WEATHER_PANEL_SCHEMA)
@@ -146,11 +153,7 @@ def stream_readings(
     store = TableStore(spark, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _merge_readings(store, batch, batch_id)
-        finally:
-            batch.unpersist()
+        _merge_readings(store, batch, batch_id)
 
     _run(spark, landing, checkpoint, handle, files_per_batch)
     return current_readings(store)
@@ -172,13 +175,9 @@ def stream_weather_panel(
     store = TableStore(spark, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _merge_readings(store, batch, batch_id)
-            if not sums_table(store).has(batch_id):
-                _refresh_panel(store, batch, batch_id, area_codes)
-        finally:
-            batch.unpersist()
+        _merge_readings(store, batch, batch_id)
+        if not sums_table(store).has(batch_id):
+            _refresh_panel(store, batch_id, area_codes)
 
     _run(spark, landing, checkpoint, handle, files_per_batch)
     # Built from the committed sums rather than the last stored version, so
