@@ -6,9 +6,6 @@ distort it, and so does a wet or dry station that opens or closes.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,43 +35,42 @@ def suspects(readings: DataFrame, least: int = 10, times: float = 10.0) -> DataF
     return judged.where("__suspect").join(means, year).drop("__suspect", "__year")
 
 
-_CELLS = "country string, year int, other int, shared double, level double, n long, total double"
-
-
-def _shared_years(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How each station ties the years together in which it reported, summed by country."""
-    for batch in batches:
-        years = batch.column("years")
-        if not len(years.flatten()):
-            continue
-        first, last = (f(years.flatten().field("year")).as_py() for f in (pc.min, pc.max))
-        # Layers: stations in both years, how they tie them, level, readings and their total.
-        sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros((5, last - first + 1, last - first + 1)))
-        for country, told in zip(batch.column("country").to_pylist(), years):
-            at, n, total = (told.values.field(c).to_numpy() for c in ("year", "n", "total"))
-            layers = sums[country]
-            both = np.ix_(at - first, at - first)
-            layers[0][both] += 1
-            layers[1][both] += np.diag(n) - np.outer(n, n) / n.sum()
-            layers[2:, at - first, at - first] += [total - n * total.sum() / n.sum(), n, total]
-        for country, layers in sums.items():
-            a, b = np.nonzero(layers[0])
-            tied, level, n, total = layers[1:, a, b]
-            columns = [pa.array([country] * len(a), pa.string()), pa.array((a + first).astype(np.int32)), pa.array((b + first).astype(np.int32))]
-            columns += [pa.array(tied), pa.array(level), pa.array(n.astype(np.int64)), pa.array(total)]
-            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _CELLS.split(", ")])
-
-
-def _solved(cells: pa.Table) -> pa.Table:
-    """The part of each year of one country; its table has one row for each pair of years."""
-    years, row = np.unique(cells["year"].to_numpy(), return_inverse=True)
-    column = np.searchsorted(years, cells["other"].to_numpy())
-    own = row == column
-    tied = np.zeros((len(years), len(years)))
-    tied[row, column] = cells["shared"].to_numpy()
-    linked = np.zeros_like(tied, bool)
-    linked[row, column] = True  # two years are listed together when a station reported in both
-    level, n, total = (np.bincount(row[own], cells[c].to_numpy()[own], len(years)) for c in ("level", "n", "total"))
+_TIES = "country string, years array<int>, tied array<double>, linked array<boolean>, level array<double>, n array<double>, total array<double>"
+#: Yearly values of stations that one task sums up at a time.
+PORTION = 50_000
+
+
+def _tied_years(stations: pa.Table) -> pa.Table:
+    """How some stations of one country tie the years together in which they reported."""
+    years, column = np.unique(stations["year"].to_numpy(), return_inverse=True)
+    row = pc.dictionary_encode(stations["station"].combine_chunks()).indices.to_numpy()
+    n, total = np.zeros((2, row.max() + 1, len(years)))
+    np.add.at(n, (row, column), stations["n"].to_numpy())
+    np.add.at(total, (row, column), stations["total"].to_numpy())
+    share, reported = n / n.sum(1, keepdims=True), (n > 0).astype(float)
+    sums = {
+        "years": years,
+        "tied": np.diag(n.sum(0)) - n.T @ share,
+        "linked": reported.T @ reported > 0,
+        "level": total.sum(0) - share.T @ total.sum(1),
+        "n": n.sum(0),
+        "total": total.sum(0),
+    }
+    return pa.table({"country": stations["country"][:1], **{k: pa.array([v.ravel()]) for k, v in sums.items()}})
+
+
+def _solved(portions: pa.Table) -> pa.Table:
+    """The part of each year of one country, whose stations come in one or more portions."""
+    years = np.unique(portions["years"].combine_chunks().flatten().to_numpy())
+    tied, linked = np.zeros((len(years), len(years))), np.zeros((len(years), len(years)), bool)
+    level, n, total = np.zeros((3, len(years)))
+    for p in portions.to_pylist():
+        at = np.searchsorted(years, p["years"])
+        both = np.ix_(at, at)
+        tied[both] += np.reshape(p["tied"], (len(at), len(at)))
+        linked[both] |= np.reshape(p["linked"], (len(at), len(at)))
+        for sums, name in ((level, "level"), (n, "n"), (total, "total")):
+            sums[at] += p[name]
     block = np.arange(len(years))
     while (least := np.where(linked, block, len(years)).min(1)).tolist() != block.tolist():
         block = least
@@ -83,22 +79,23 @@ def _solved(cells: pa.Table) -> pa.Table:
         of = block == b
         part = np.linalg.lstsq(tied[np.ix_(of, of)], level[of])[0]
         adjusted[of] = part + (total[of].sum() - n[of] @ part) / n[of].sum()
-    country = pa.array([cells["country"][0].as_py()] * len(years), pa.string())
+    country = pa.array([portions["country"][0].as_py()] * len(years), pa.string())
     return pa.table({"country": country, "year": years, "block": years[block], "adjusted": adjusted})
 
 
-def adjusted_years(readings: DataFrame) -> DataFrame:
+def adjusted_years(readings: DataFrame, portion: int = PORTION) -> DataFrame:
     """``country, year, block, adjusted``: yearly means corrected for which stations reported.
 
     Each value is taken as a station's part plus a year's part, by least
     squares over all readings. Years that no chain of stations links have a
     ``block`` of their own, named for its first year, and each block keeps its
-    mean. The stations are summed up into one small table for each country, a
-    row for each pair of years, so a country may have any number of them.
+    mean. A country's stations are summed up in portions of about ``portion``
+    yearly values, each into one small table of years by years, so a country
+    may have any number of them, and no task holds more than one portion.
     ``readings`` has ``country, station, year, value`` with all values known.
     """
     yearly = readings.groupBy("country", "station", "year").agg(F.count("value").alias("n"), F.sum("value").alias("total"))
-    stations = yearly.groupBy("country", "station").agg(F.collect_list(F.struct("year", "n", "total")).alias("years"))
-    cells = stations.select("country", "years").mapInArrow(_shared_years, _CELLS)
-    cells = cells.groupBy("country", "year", "other").agg(*[F.sum(c).alias(c) for c in ("shared", "level", "n", "total")])
-    return cells.groupBy("country").applyInArrow(_solved, "country string, year int, block int, adjusted double")
+    sizes = yearly.groupBy("country").agg(F.ceil(F.count("n") / portion).alias("portions"))
+    dealt = yearly.join(sizes, "country").withColumn("portion", F.pmod(F.xxhash64("station"), F.col("portions")))
+    ties = dealt.groupBy("country", "portion").applyInArrow(_tied_years, _TIES)
+    return ties.groupBy("country").applyInArrow(_solved, "country string, year int, block int, adjusted double")
