@@ -49,15 +49,25 @@ def suggest(spellings: DataFrame, names: DataFrame) -> DataFrame:
     return spellings.join(found, "spelling")
 
 
+#: Tasks that shorten names: few names have very many shortened forms.
+SHORTENING_TASKS = 64
+
+
 def _shortened(names: DataFrame, deletions: int) -> DataFrame:
-    """Add ``__key``: the ``__folded`` name without up to ``deletions`` of its characters."""
-    key, n = F.col("__key"), F.length("__key")
-    without = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, n)))
-    keys = every = names.withColumn("__key", F.col("__folded"))
+    """Add ``__key``: the ``__folded`` name without up to ``deletions`` of its characters.
+
+    The forms of a name are collected in its own row, so no task holds those
+    of many names at once.
+    """
+    def without_one(key):
+        cut = lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, F.length(key)))
+        return F.when(F.length(key) > 0, F.transform(F.sequence(F.lit(1), F.length(key)), cut)).otherwise(F.array().cast("array<string>"))
+
+    names = names.repartition(SHORTENING_TASKS).withColumns({"__last": F.array("__folded"), "__keys": F.array("__folded")})
     for _ in range(deletions):
-        keys = keys.where(n > 0).withColumn("__key", F.explode(without)).distinct()
-        every = every.union(keys)
-    return every.distinct()
+        names = names.withColumn("__last", F.array_distinct(F.flatten(F.transform("__last", without_one))))
+        names = names.withColumn("__keys", F.concat("__keys", "__last"))
+    return names.withColumn("__key", F.explode("__keys")).drop("__last", "__keys")
 
 
 def correct(spellings: DataFrame, names: DataFrame, edits: int = 2) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestpanel.operators import naive_bayes as NB
-from harvestpanel.operators.names import correct, fold
+from harvestpanel.operators.names import _shortened, correct, fold
 from harvestpanel.operators.stations import adjusted_years, suspects
 from harvestpanel.operators.thresholds import ranges
 from harvestpanel.plans.insight import country_influence, grow_basket, intervals
@@ -46,6 +46,13 @@ def test_typos_are_found_as_by_comparing_all_names(spark):
     assert {(r.spelling, r.suggestion, r.edits) for r in got.collect()} == want and want
 
 
+def test_many_names_are_shortened_by_many_tasks(spark):
+    names = spark.createDataFrame([(f"name{i}",) for i in range(500)], "__folded string").coalesce(1)
+    short = _shortened(names, 2).withColumn("task", F.spark_partition_id())
+    assert short.select("task").distinct().count() > 8
+    assert short.where("__folded = 'name7'").count() == 1 + 5 + 10
+
+
 def test_suspect_readings_of_a_station(spark):
     rows = [("N", "S1", f"{1990 + i}-01-01", "TAVG", 10.0 + i % 3) for i in range(11)] + [("N", "S1", "2005-01-01", "TAVG", 1500.0)]
     rows += [("N", "S2", "2005-01-01", "TAVG", 20.0)] + [("N", "S3", f"{1990 + i}-01-01", "TAVG", 900.0 * (i == 3)) for i in range(9)]
@@ -91,6 +98,15 @@ def test_adjusted_rainfall_equals_least_squares(spark):
         assert r.block == block and r.adjusted == pytest.approx(adjusted, abs=1e-6)
 
 
+def test_stations_may_come_in_portions(spark):
+    draw = random.Random(4)
+    rows = [("A", f"S{s}", y, float(draw.randint(0, 900))) for s in range(40) for y in range(1990, 1999) if draw.random() < 0.6]
+    readings = spark.createDataFrame(rows, "country string, station string, year int, value double")
+    got = {r.year: (r.block, r.adjusted) for r in adjusted_years(readings, portion=30).collect()}
+    want = plain_adjusted([r[1:] for r in rows])
+    assert got.keys() == want.keys() and all(got[y] == (want[y][0], pytest.approx(want[y][1], abs=1e-6)) for y in want)
+
+
 def test_a_wet_station_that_closes_is_no_drought(spark):
     rows = [("N", s, y, v) for y in range(2000, 2010) for s, v in (("dry", 100.0), ("mild", 200.0), ("wet", 900.0)) if s != "wet" or y < 2005]
     got = adjusted_years(spark.createDataFrame(rows, "country string, station string, year int, value double"))
