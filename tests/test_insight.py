@@ -16,8 +16,10 @@ from harvestpanel.operators import naive_bayes as NB
 from harvestpanel.operators.names import _shortened, correct, fold
 from harvestpanel.operators.stations import adjusted_years, suspects
 from harvestpanel.operators.thresholds import ranges
+from harvestpanel.plans import insight
 from harvestpanel.plans.insight import country_influence, grow_basket, intervals
 from harvestpanel.plans.study import Study
+from harvestpanel.sources.storage import cut_lineage
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -197,6 +199,15 @@ def test_basket_takes_the_most_helpful_item_each_time(spark):
     assert got == want and len(want) > 1
 
 
+def test_a_basket_stores_its_cases_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(insight, "cut_lineage", lambda df: stored.append(1) or cut_lineage(df))
+    cases = spark.createDataFrame([("A", 1, 1, True), ("B", 1, 2, True)], "country string, year int, class int, train boolean")
+    told = [("oats", "A", 1, [-1.0, -2.0]), ("rye", "B", 1, [-2.0, -1.0])]
+    steps = insight.grow_basket(cases, spark.createDataFrame(told, "item string, country string, year int, scores array<double>"))
+    assert steps == [("oats", 1, 0), ("rye", 2, 0)] and len(stored) == 1
+
+
 def test_influence_equals_models_without_the_country(spark, root):
     data_dir = f"{root}/sf0.1"
     got = {r.country: r for r in country_influence(spark, data_dir).collect()}
