@@ -227,3 +227,14 @@ def test_influence_equals_models_without_the_country(spark, root):
         assert r.accuracy_with == pytest.approx(np.mean([whole[i] for i in items]))
         assert r.accuracy_without == pytest.approx(np.mean([without[i] for i in items]))
         assert r.raised == sum(without[i] > whole[i] for i in items) and r.lowered == sum(without[i] < whole[i] for i in items)
+
+
+def test_rows_taken_away_leave_the_model_of_the_rest(spark):
+    draw = random.Random(8)
+    rows = [(f"I{draw.randint(1, 3)}", draw.randint(1, 4), [float(draw.randint(0, 1)) for _ in range(2)], i % 3) for i in range(60)]
+    rows += [("I1", 5, [1.0, 0.0], 0), ("I9", 2, [0.0, 1.0], 0)]  # a class and an item that only the part taken away has
+    facts = spark.createDataFrame(rows, "item string, label int, features array<double>, part int")
+    minus = facts.where("part = 0").withColumn("times", F.lit(-1))
+    left = NB.fit(facts.withColumn("times", F.lit(1)).union(minus), 2, weight="times")
+    want = NB.fit(facts.where("part > 0"), 2)
+    assert want.count() > 0 and left.exceptAll(want).isEmpty() and want.exceptAll(left).isEmpty()
