@@ -106,3 +106,14 @@ def test_merged_table_keeps_the_newest_and_survives_stops(spark):
         )
         assert {r.k: r.v for r in table.read().collect()} == want
     assert [(a, b) for a, b, _ in table.live_parts()] == [(0, 8), (9, 11), (12, 12), (13, 13)]
+
+
+def test_readings_are_dealt_out_before_they_are_sorted(spark):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        W.latest_readings(W.filter_readings(W.flatten_pages(made_up_pages(spark, 1)))).explain()
+    lines = plan.getvalue().splitlines()
+    dealt = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    # Below the exchange stands what the tasks that read pages do: no sort, and one look at each date.
+    assert any("Sort" in line for line in lines[:dealt]) and not any("Sort" in line for line in lines[dealt:])
+    assert sum(line.count("{4}-[0-9]{2}") for line in lines) == 1
