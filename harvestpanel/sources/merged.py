@@ -64,12 +64,22 @@ class MergedTable:
 
         Batches come with rising numbers; some may be left out.
         """
+        if not self.add(batch, rows):
+            return False
+        self.merge()
+        return True
+
+    def add(self, batch: int, rows: DataFrame) -> bool:
+        """Like ``append``, but leave merging to a later ``merge``, so that ``batch`` can be read back by itself."""
         if self.has(batch):
             return False
         self._write(batch, batch, rows)
+        return True
+
+    def merge(self) -> None:
+        """Merge the newest parts as long as enough of them are of one size."""
         while self._merge_newest():
             pass
-        return True
 
     def read(self, partitions: DataFrame | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The newest row of each key, from the given ``partitions`` only if there are any given.

@@ -44,9 +44,12 @@ SUM_COLUMNS = ["tavg_sum", "tavg_n", "prcp_sum", "prcp_n"]
 
 #: Readings lie in folders by decade and by a hash of their location.
 LOCATION_SLOTS = 16
+#: In place of a decade: the folders of pages whose body is not a complete JSON object.
+REJECTED = -2
+_PAGE = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in READING_PAGES_SCHEMA)
 _READINGS = (
     "location_code string, station string, date timestamp_ntz, datatype string, attributes string, value double, "
-    "page_id long, fetched_at timestamp, decade int, slot int"
+    f"page_id long, fetched_at timestamp, page struct<{_PAGE}>, decade int, slot int"
 )
 _SUMS = "location_code string, year int, tavg_sum double, tavg_n long, prcp_sum double, prcp_n long, batch long"
 
@@ -75,7 +78,7 @@ def _with_slot(readings: DataFrame) -> DataFrame:
 
 
 def readings_table(store: TableStore) -> MergedTable:
-    newest = lambda rows: _with_slot(W.latest_readings(rows))
+    newest = lambda rows: _with_slot(W.latest_readings(rows.where(F.col("decade") != REJECTED)))
     return MergedTable(store, "readings", _READINGS, newest, ["decade", "slot"])
 
 
@@ -94,9 +97,22 @@ def current_readings(store: TableStore) -> DataFrame:
 
 
 def _merge_readings(store: TableStore, pages: DataFrame, batch_id: int) -> None:
-    store.append_batch("quarantine", batch_id, W.invalid_pages(pages))
+    """Store the readings of a batch and set its invalid pages aside; each page is parsed once."""
+    columns = READING_PAGES_SCHEMA.names
+    parsed = W.parsed_pages(pages.select("page_id", "location_code", "fetched_at", "body", F.struct(*columns).alias("page")))
+    kept = _with_slot(parsed.where(~F.col("valid") | F.col("position").isNotNull())).withColumns(
+        {
+            "page": F.when(~F.col("valid"), F.col("page")),
+            "decade": F.when(F.col("valid"), F.col("decade")).otherwise(F.lit(REJECTED)),
+        }
+    )
     # Repeats are stored too: whoever reads the table gets the latest reading of each key.
-    readings_table(store).append(batch_id, _with_slot(W.flatten_pages(pages)).select(*READINGS_COLUMNS, "decade", "slot"))
+    readings = readings_table(store)
+    readings.add(batch_id, kept.select(*READINGS_COLUMNS, "page", "decade", "slot"))
+    # Only a part that is not merged yet has the pages, so merging comes last.
+    rejected = readings.batch(batch_id).where(F.col("decade") == REJECTED)
+    store.append_batch("quarantine", batch_id, rejected.select("page.*"))
+    readings.merge()
 
 
 def touched_readings(store: TableStore, pages: DataFrame) -> DataFrame:

@@ -108,6 +108,25 @@ def test_merged_table_keeps_the_newest_and_survives_stops(spark):
     assert [(a, b) for a, b, _ in table.live_parts()] == [(0, 8), (9, 11), (12, 12), (13, 13)]
 
 
+def test_a_batch_is_parsed_once_and_its_invalid_pages_stay_whole(spark):
+    store = TableStore(spark, new_run_folder(spark, "test_once"))
+    pages, parses = made_up_pages(spark, 2).drop("day"), spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for batch in rows:
+            parses.add(batch.num_rows)
+            yield batch
+
+    S._merge_readings(store, pages.mapInArrow(counted, pages.schema), 0)
+    assert parses.value == pages.count()
+    quarantine = store.read_batches("quarantine", READING_PAGES_SCHEMA)
+    assert quarantine.count() > 0 and same(quarantine, W.invalid_pages(pages).select(*READING_PAGES_SCHEMA.names))
+    # Doing the batch again, as after a stop, adds nothing.
+    S._merge_readings(store, pages, 0)
+    assert store.read_batches("quarantine", READING_PAGES_SCHEMA).count() == quarantine.count()
+    assert same(S.current_readings(store), W.latest_readings(W.flatten_pages(pages)).select(*S.READINGS_COLUMNS))
+
+
 def test_readings_are_dealt_out_before_they_are_sorted(spark):
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
