@@ -94,3 +94,12 @@ def test_a_growing_study_loads_each_page_once_and_makes_up_for_a_stop(spark, roo
     panel, at_once = first.store.read("weather"), study.Study(spark, folder).weather
     assert panel.count() == at_once.count()
     assert panel.select("country", "year").exceptAll(at_once.select("country", "year")).isEmpty()
+
+
+def test_new_pages_leave_the_production_panels_alone(spark, root):
+    folder = f"{root}/sf0.001"
+    pages = inputs.reading_pages(spark, folder)
+    growing = study.GrowingStudy(spark, folder, new_run_folder(spark, "test_refreshed_twice"))
+    growing.refresh(pages.where("page_id % 2 = 0"))
+    growing.refresh(pages)
+    assert [len(growing.store.versions(t)) for t in ("crops", "weather", "facts")] == [1, 2, 2]

@@ -5,14 +5,16 @@ All pages and readings are made up for the test.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from harvestpanel.operators import weather as W
 from harvestpanel.plans import history
-from harvestpanel.plans.weather import UPSERT_COLUMNS, apply_daily_batches, claim_pages
+from harvestpanel.plans.weather import UPSERT_COLUMNS, apply_daily_batches, claim_pages, claimed_pages
 from harvestpanel.sources.storage import TableStore, new_run_folder
 from tests.test_streaming import AREAS, made_up_pages, same
 
@@ -40,6 +42,28 @@ def test_a_load_that_stopped_is_finished_first(spark, pages):
     assert same(apply_daily_batches(spark, pages, store), W.latest_readings(W.flatten_pages(pages)).select(*UPSERT_COLUMNS))
 
 
+def test_page_bodies_stay_where_they_are_read(spark):
+    body = F.lit('{"results":[]}')
+    day = F.lit("2017-11-02T00:00:00Z").cast("timestamp")
+    pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("N").alias("location_code"), day.alias("fetched_at"), body.alias("body"))
+    store = TableStore(spark, new_run_folder(spark, "test_bodies"))
+    assert claim_pages(pages, store) == 1
+    before, plan = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), io.StringIO()
+    # The list of loaded pages is too long to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        claimed = claimed_pages(pages, store, 1)
+        with contextlib.redirect_stdout(plan):
+            claimed.explain()
+        assert claimed.count() == 5000 and "SortMergeJoin" not in plan.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # A page that came later on the same day belongs to the next load.
+    more = pages.union(spark.createDataFrame([(7, "N", dt.datetime(2017, 11, 2), "{}")], pages.schema))
+    assert claim_pages(more, store) == 2
+    assert [claimed_pages(more, store, load).count() for load in (1, 2)] == [5000, 1]
+
+
 def test_past_panels_are_as_they_were(spark, pages):
     areas = spark.createDataFrame(AREAS, "country string, location_code string")
     store = TableStore(spark, new_run_folder(spark, "test_history"))
