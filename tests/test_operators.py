@@ -267,6 +267,19 @@ def test_ranking_without_limit_numbers_every_row(spark):
     assert [by_rank[i + 1] for i in range(257)] == [r.item for r in want]
 
 
+def test_a_panel_with_its_changes_needs_no_sorted_series(spark):
+    from harvestpanel.operators.facts import enrich_production
+
+    lines = [("A", "wheat", "Production", 1, 5.0, 5.0, None, 7.0), ("A", "rice", "Production", 2, float("nan"), 1.0, 2.0, 1.0)]
+    wide = spark.createDataFrame(lines, "area string, item string, element string, source_row long, y2000 double, y2001 double, y2002 double, y2003 double")
+    aliases = spark.createDataFrame([], "alias string, country string")
+    plain, changes = [production_panel(wide, aliases, range(2000, 2004), keep_change=k) for k in (False, True)]
+    key = ["country", "item", "year", "change"]
+    got, want = [enrich_production(panel).select(*key) for panel in (changes, plain)]
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_an_item_of_two_sources_gives_equal_facts_once(spark):
     from harvestpanel.operators.facts import join_facts
 
